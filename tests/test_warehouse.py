@@ -1,0 +1,28 @@
+import pytest
+
+from revspark.plans import reference_sql, warehouse
+from tests.compare import assert_same
+from tests.conftest import duck_for
+
+CASES = [
+    ("stg_customers", warehouse.stg_customers_job, ["customer_id"]),
+    ("stg_subscriptions", warehouse.stg_subscriptions_job, ["subscription_id"]),
+    ("stg_transactions", warehouse.stg_transactions_job, None),
+    ("stg_product_events", warehouse.stg_product_events_job, None),
+    ("int_customer_metrics", warehouse.int_customer_metrics_job, ["customer_id"]),
+    ("int_monthly_revenue", warehouse.int_monthly_revenue_job, ["month"]),
+    ("mart_cohort_analysis", warehouse.mart_cohort_analysis_job, ["cohort_month", "period_number"]),
+    ("cohort_retention_acquired", warehouse.cohort_retention_acquired_job, ["cohort_month", "period_number"]),
+    ("mart_revenue_summary", warehouse.mart_revenue_summary_job, ["month"]),
+    ("mart_customer_360", warehouse.mart_customer_360_job, ["customer_id"]),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,keys", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, name, job, keys, dataset):
+    import os
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    expected = duck_for(base).execute(reference_sql.statement(name)).df()
+    assert_same(job(spark, base), expected, keys)
