@@ -183,3 +183,22 @@ def quantile_bucket_expr(rn: Column, n_rows: int, k: int) -> Column:
     if n_rows <= 1:
         return F.lit(1)
     return F.greatest(F.lit(1), F.ceil((rn - 1) * k / (n_rows - 1))).cast("int")
+
+
+def tile_scores(
+    df: DataFrame, specs: dict[str, tuple[str, bool]], id_col: str, k: int = 5, method: str = "ntile"
+) -> DataFrame:
+    """Per spec ``{score: (column, ascending)}`` a 1..k tile of every row, nulls last, ties by ``id_col``.
+
+    ``method`` 'ntile' gives SQL NTILE buckets; 'qcut' gives equal-frequency buckets of the rank
+    (max(1, ceil((rank-1)·k/(N-1)))). Returns ``id_col`` plus one column per score.
+    """
+    out = df.select(id_col)
+    for name, (col, ascending) in specs.items():
+        order = F.col(col).asc_nulls_last() if ascending else F.col(col).desc_nulls_last()
+        rt = global_row_number(df.select(id_col, col), [order], id_col, "_rn")
+        n = int(rt.total("_rn"))
+        rn = F.col("_rn")
+        expr = ntile_expr(rn, n, k) if method == "ntile" else quantile_bucket_expr(rn, n, k)
+        out = out.join(rt.frame.select(id_col, expr.alias(name)), id_col, "left")
+    return out

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revspark.functions.columns import month_diff, round_half_away, safe_div
-from revspark.operators.intervals import OPEN_END, expand_live_months
-from revspark.operators.running import global_row_number, ntile_expr
+from revspark.operators.intervals import expand_live_months
+from revspark.operators.running import tile_scores
+from revspark.sources.sinks import materialize, output_root
 from revspark.sources.tables import read_table
 
 # Parameters of the bundled data set: snapshot date and the month spine of cohort and plan views.
@@ -362,37 +363,16 @@ def _rfm_segment_rule(r, f, m):
     )
 
 
-def quintile_ranks(metrics: DataFrame, specs: dict, id_col: str = "customer_id", k: int = 5) -> DataFrame:
-    """NTILE(k) per spec {score_name: order Column} over all rows, ties by ``id_col``.
-
-    Each score is an exact global row number (range-partitioned, see :mod:`revspark.operators.running`)
-    turned into a tile by closed form, then joined back on ``id_col``.
-    """
-    out = metrics.select(id_col)
-    for name, order in specs.items():
-        rt = global_row_number(metrics.select(id_col, order.expr_col), [order.sort], id_col, "_rn")
-        n = int(rt.total("_rn"))
-        out = out.join(rt.frame.select(id_col, ntile_expr(F.col("_rn"), n, k).alias(name)), id_col, "left")
-    return out
-
-
-class OrderSpec:
-    """A sort key for :func:`quintile_ranks`: the column to project and its sort order."""
-
-    def __init__(self, col: str, ascending: bool):
-        self.expr_col = col
-        self.sort = F.col(col).asc_nulls_last() if ascending else F.col(col).desc_nulls_last()
-
-
 def mart_customer_360(metrics: DataFrame) -> DataFrame:
     """Customer metrics plus SQL-style RFM quintiles and segment, health tier, LTV tier and event rate."""
-    scores = quintile_ranks(
+    scores = tile_scores(
         metrics,
         {
-            "r_score": OrderSpec("days_since_last_event", ascending=False),
-            "f_score": OrderSpec("total_transactions", ascending=True),
-            "m_score": OrderSpec("ltv", ascending=True),
+            "r_score": ("days_since_last_event", False),
+            "f_score": ("total_transactions", True),
+            "m_score": ("ltv", True),
         },
+        "customer_id",
     )
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     h, e, fp = F.col("health_score"), F.col("engagement_score_90d"), F.col("failed_payments")
@@ -574,3 +554,50 @@ def cohort_retention_acquired_job(spark: SparkSession, base_dir: str) -> DataFra
 def mart_revenue_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     s = staged(spark, base_dir)
     return mart_revenue_summary(int_monthly_revenue(s["stg_subscriptions"], s["stg_transactions"]), s["stg_subscriptions"])
+
+
+# ------------------------------------------------------------------------------------- model build
+
+MODEL_LAYERS = [
+    ("staging", ["stg_customers", "stg_subscriptions", "stg_transactions", "stg_product_events"]),
+    ("intermediate", ["int_customer_metrics", "int_monthly_revenue"]),
+    ("mart", ["mart_customer_360", "mart_cohort_analysis", "mart_revenue_summary"]),
+]
+
+
+def _model_builders(raw: dict[str, DataFrame], built: dict[str, DataFrame]) -> dict:
+    return {
+        "stg_customers": lambda: stg_customers(raw["accounts"]),
+        "stg_subscriptions": lambda: stg_subscriptions(raw["subscriptions"]),
+        "stg_transactions": lambda: stg_transactions(raw["billing_txns"]),
+        "stg_product_events": lambda: stg_product_events(raw["product_events"]),
+        "int_customer_metrics": lambda: int_customer_metrics(
+            built["stg_customers"], built["stg_subscriptions"], built["stg_transactions"], built["stg_product_events"]
+        ),
+        "int_monthly_revenue": lambda: int_monthly_revenue(built["stg_subscriptions"], built["stg_transactions"]),
+        "mart_customer_360": lambda: mart_customer_360(built["int_customer_metrics"]),
+        "mart_cohort_analysis": lambda: mart_cohort_analysis(built["stg_customers"], built["stg_subscriptions"]),
+        "mart_revenue_summary": lambda: mart_revenue_summary(built["int_monthly_revenue"], built["stg_subscriptions"]),
+    }
+
+
+def build_models(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Build every model in layer order, writing each to ``out_dir/<layer>/<model>`` and as a table.
+
+    Downstream models read the written Parquet of their inputs, which also cuts the lineage between layers.
+    A failing model raises, so no later model is written. Returns (model, layer, row_count).
+    """
+    raw = {n: read_table(spark, base_dir, n) for n in ("accounts", "subscriptions", "billing_txns", "product_events")}
+    built: dict[str, DataFrame] = {}
+    builders = _model_builders(raw, built)
+    counts = []
+    for layer, models in MODEL_LAYERS:
+        for model in models:
+            frame, n = materialize(builders[model](), model, f"{out_dir.rstrip('/')}/{layer}/{model}")
+            built[model] = frame
+            counts.append((model, layer, n))
+    return spark.createDataFrame(counts, "model string, layer string, row_count bigint")
+
+
+def saas_model_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return build_models(spark, base_dir, output_root(spark, "revenue-warehouse"))
