@@ -53,3 +53,14 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 def dumps(record: dict) -> str:
     return json.dumps(record, default=str, sort_keys=True)
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A stable folder for tables that outlive one run (histories, fitted models).
+
+    ``revspark.output.dir`` wins when set; otherwise the cluster's shared ``spark.checkpoint.dir``.
+    """
+    base = spark.conf.get("revspark.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/revspark/{name}"
