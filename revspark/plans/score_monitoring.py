@@ -101,7 +101,8 @@ def fraud_kpis(scored: DataFrame) -> DataFrame:
 
 def score_histogram(scored: DataFrame, bins: int = HIST_BINS) -> DataFrame:
     spark = scored.sparkSession
-    b = F.least(F.floor(F.col("fraud_score") * bins), F.lit(bins - 1)).cast("int")
+    # Decimal arithmetic: 0.075·40 is exactly 3, not 2.999… as in binary floating point.
+    b = F.least(F.floor(F.col("fraud_score").cast("decimal(12,6)") * bins), F.lit(bins - 1)).cast("int")
     counts = scored.groupBy("model_version", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = scored.select("model_version").distinct().crossJoin(
         F.broadcast(spark.range(bins).select(F.col("id").cast("int").alias("bin")))

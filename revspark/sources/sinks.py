@@ -64,3 +64,10 @@ def shared_path(spark: SparkSession, name: str) -> str:
     if not base:
         base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/revspark/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
