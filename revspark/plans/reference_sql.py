@@ -18,6 +18,51 @@ DEPENDS: dict[str, list[str]] = {
     "cohort_retention_acquired": ["cohort_activity"],
     "mart_revenue_summary": ["int_monthly_revenue", "stg_subscriptions"],
     "mart_customer_360": ["int_customer_metrics"],
+    "rfm_scores": ["int_customer_metrics"],
+    "rfm_profile": ["rfm_scores"],
+    "segment_summary": ["rfm_profile"],
+    "top_opportunities": ["rfm_profile"],
+    "segment_kpis": ["rfm_profile"],
+    "mrr_by_industry": ["int_customer_metrics"],
+    "churn_features": ["int_customer_metrics"],
+    "risk_factors_rules": ["int_customer_metrics"],
+    "retention_curve": ["mart_cohort_analysis"],
+    "retention_matrix": ["mart_cohort_analysis"],
+    "cohort_ltv": ["retention_curve", "int_customer_metrics"],
+    "cohort_size_trend": ["mart_cohort_analysis"],
+    "month12_retention": ["mart_cohort_analysis"],
+    "cohort_kpis": ["retention_curve", "mart_cohort_analysis"],
+    "executive_kpis": ["mart_revenue_summary"],
+    "mrr_trend_24m": ["mart_revenue_summary"],
+    "latest_waterfall": ["mart_revenue_summary"],
+    "plan_mix": ["mart_revenue_summary"],
+    "mrr_series": ["mart_revenue_summary"],
+    "linear_daily": ["mrr_series"],
+    "growth_rates": ["mrr_series"],
+    "forecast_linear": ["linear_daily"],
+    "forecast_naive": ["growth_rates"],
+    "scenario_daily": ["linear_daily", "growth_rates"],
+    "forecast_scenarios": ["scenario_daily"],
+    "forecast_horizons": ["linear_daily", "scenario_daily"],
+    "history_with_forecast": ["mrr_series", "linear_daily"],
+    "behavioral_features": ["velocity_rows"],
+    "fraud_by_category": ["scored_log"],
+    "fraud_by_country": ["scored_log"],
+    "score_stats": ["scored_log"],
+    "fraud_kpis": ["scored_log"],
+    "score_histogram": ["scored_log"],
+    "score_trend": ["scored_log"],
+    "fraud_alert_feed": ["scored_log"],
+    "batch_decisions": ["scored_log"],
+    "batch_score_summary": ["scored_log"],
+    "risk_level_counts": ["scored_log"],
+    "score_buckets": ["scored_log"],
+    "classifier_metrics": ["scored_log"],
+    "threshold_sweep": ["scored_log"],
+    "evaluation_report": ["scored_log"],
+    "performance_by_window": ["scored_log"],
+    "score_ks": ["scored_log"],
+    "blend_weight_search": ["scored_log"],
 }
 
 

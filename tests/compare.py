@@ -1,8 +1,11 @@
 """Frame comparison used by the oracle tests."""
 
 import datetime as dt
+import decimal
 import math
 
+import numpy as np
+
 import pandas as pd
 
 
@@ -11,6 +14,10 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()
@@ -18,6 +25,13 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        return tuple(_norm(x) for x in seq)
     return v
 
 
@@ -31,6 +45,8 @@ def _eq(a, b, rel, abs_):
         if math.isinf(a) or math.isinf(b):
             return a == b
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_eq(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, dt.date) and isinstance(b, dt.date) and type(a) is not type(b):
         a = a if isinstance(a, dt.datetime) else dt.datetime(a.year, a.month, a.day)
         b = b if isinstance(b, dt.datetime) else dt.datetime(b.year, b.month, b.day)
@@ -53,6 +69,8 @@ def _k(x):
         return (0, "t", x.replace(tzinfo=None).isoformat())
     if isinstance(x, (bool, int, float)):
         return (0, "n", float(x))
+    if isinstance(x, tuple):
+        return (0, "a", str(x))
     return (0, "s", str(x))
 
 
