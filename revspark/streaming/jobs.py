@@ -290,3 +290,29 @@ def stream_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_velocity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ck = _dirs(spark, "velocity")
     return stream_velocity(spark, read_stream(spark, base_dir, "card_txns"), sink, ck)
+
+
+# ------------------------------------------------------------------------------------ live scoring
+
+
+def stream_scoring(spark: SparkSession, source: DataFrame, model, sink: str, quarantine: str, checkpoint: str) -> DataFrame:
+    """Validate each arriving request, quarantine rejects with their reason, score accepted ones with the
+    saved ensemble and append them to the scored-transactions log (the same transforms as batch scoring)."""
+    from revspark.plans import fraud_features, fraud_model
+
+    validated = fraud_features.validate_requests(source)
+    rejects = validated.where(~F.col("accepted")).drop("velocity")
+    run_until_caught_up(rejects.writeStream.format("parquet").option("path", quarantine)
+                        .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    scored = fraud_model.score_requests(model, validated)
+    run_until_caught_up(scored.writeStream.format("parquet").option("path", sink)
+                        .option("checkpointLocation", f"{checkpoint}/scored"))
+    return spark.read.parquet(sink)
+
+
+def stream_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from revspark.plans import fraud_model
+
+    model = fraud_model.load_or_train(spark, base_dir)
+    sink, ck = _dirs(spark, "scoring")
+    return stream_scoring(spark, read_stream(spark, base_dir, "score_requests"), model, sink, sink + "-quarantine", ck)
