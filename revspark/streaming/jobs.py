@@ -158,25 +158,33 @@ DEDUP_COLUMNS = ["transaction_id", "user_id", "merchant_id", "amount", "timestam
 DEDUP_SCHEMA = "transaction_id string, user_id string, merchant_id string, amount double, timestamp string, received_at timestamp"
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values("received_at", kind="stable").head(1)
-    state.update((True,))
-    state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1)
-    yield first[DEDUP_COLUMNS]
+def _first_delivery_keeper(memory_ms: int):
+    """State function: emit the earliest delivery of an id once; remember the id until the watermark passes
+    its first arrival plus ``memory_ms``."""
+
+    def keep(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists or rows.empty:
+            return
+        first = rows.sort_values("received_at", kind="stable").head(1)
+        arrived_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
+        state.update((True,))
+        state.setTimeoutTimestamp(max(arrived_ms + memory_ms, state.getCurrentWatermarkMs() + 1))
+        yield first[DEDUP_COLUMNS]
+
+    return keep
 
 
 def dedup_requests(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str,
                    memory: str = REPLAY_MEMORY) -> DataFrame:
     """Keep the earliest delivery of every transaction id (rows without an id all pass)."""
     src = source.select(*DEDUP_COLUMNS).withWatermark("received_at", memory)
+    memory_ms = int(pd.Timedelta(memory).total_seconds() * 1000)
     with_id = src.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").applyInPandasWithState(
-        _first_delivery, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+        _first_delivery_keeper(memory_ms), DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
     )
     no_id = src.where(F.col("transaction_id").isNull())
     run_until_caught_up(with_id.unionByName(no_id).writeStream.format("parquet").option("path", sink)
