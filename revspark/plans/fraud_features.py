@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revspark.operators.rolling import VELOCITY_NAMES, add_velocity
+from revspark.sources.sinks import output_root
 from revspark.sources.tables import VELOCITY_FIELDS, read_table
 
 # Start of the held-out period: rows before it are the training (fit) period.
@@ -287,17 +288,31 @@ def network_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return network_features(_card(spark, base_dir))
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def merchant_rate_fitted_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit merchant rates on the training period, store the table, apply it to every transaction."""
     card = _card(spark, base_dir)
-    return apply_merchant_rates(card, fit_merchant_rates(fit_rows(card)))
+    rates = _stored(fit_merchant_rates(fit_rows(card)), output_root(spark, "merchant-rates"))
+    return apply_merchant_rates(card, rates)
 
 
 def encode_txn_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return encode_txn_categories(_card(spark, base_dir))
+    """Fit and store the class lists on the training period, then encode every transaction."""
+    card = _card(spark, base_dir)
+    codes = _stored(fit_category_codes(fit_rows(card)), output_root(spark, "category-codes"))
+    return apply_category_codes(card, codes).select("transaction_id", *ENCODED.values())
 
 
 def validate_txns_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_requests(read_table(spark, base_dir, "score_requests")).drop("velocity")
+    """Validate every request, write accepted ones and quarantine rejected ones with their reason."""
+    root = output_root(spark, "requests")
+    validated = _stored(validate_requests(read_table(spark, base_dir, "score_requests")).drop("velocity"), f"{root}/validated")
+    split_requests(validated, f"{root}/accepted", f"{root}/quarantine")
+    return validated
 
 
 def online_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,7 +320,8 @@ def online_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fraud_feature_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fraud_feature_table(_card(spark, base_dir))
+    """Compute and write the training feature table; the written table is returned."""
+    return _stored(fraud_feature_table(_card(spark, base_dir)), output_root(spark, "fraud-feature-table"))
 
 
 def fraud_feature_vector_job(spark: SparkSession, base_dir: str) -> DataFrame:

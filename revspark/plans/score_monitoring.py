@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from revspark.functions.columns import FRAUD_THRESHOLD, RISK_LEVELS, decision, risk_level, round_half_away
 from revspark.operators.metrics import ks_statistic, ranking_metrics, threshold_counts
+from revspark.sources.sinks import output_root
 from revspark.sources.tables import read_table
 
 HIST_BINS = 40
@@ -384,7 +385,11 @@ def threshold_sweep_job(spark, base_dir):
 
 
 def evaluation_report_job(spark, base_dir):
-    return evaluation_report(scored_job_input(spark, base_dir))
+    """Evaluation report per model version, also written as JSON."""
+    report = evaluation_report(scored_job_input(spark, base_dir))
+    path = output_root(spark, "evaluation-report")
+    report.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(report.schema).json(path)
 
 
 def performance_by_window_job(spark, base_dir):
