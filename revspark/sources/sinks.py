@@ -71,3 +71,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def load_mart(spark: SparkSession, name: str, warehouse_dir: str | None = None, layer: str = "mart") -> DataFrame:
+    """A built model by name: the catalog table when registered, else its Parquet folder under
+    ``warehouse_dir/<layer>/<name>``; raises when neither exists."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    if warehouse_dir:
+        path = f"{warehouse_dir.rstrip('/')}/{layer}/{name}"
+        if path_exists(spark, path):
+            return spark.read.parquet(path)
+    raise FileNotFoundError(f"model {name} is neither a table nor under {warehouse_dir}")
+
+
+def adhoc_sql(spark: SparkSession, sql: str) -> DataFrame:
+    """Run SQL over the registered models and raw views (see ``register_raw_tables``)."""
+    return spark.sql(sql)
+
+
+def stable_sample(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
+    """Up to n rows chosen by a seeded hash of ``key``: the same rows on every run and partitioning
+    (a bounded top-n, planned as a per-partition limit plus one small merge)."""
+    return df.orderBy(F.xxhash64(F.col(key), F.lit(seed)), F.col(key)).limit(n)

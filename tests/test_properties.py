@@ -177,3 +177,20 @@ def test_path_attributions_sum_to_margin(spark, odd):
     x = np.vstack(rows.x.to_numpy())
     contrib, base = path_contributions(x, trees, x.shape[1])
     assert np.allclose(base + contrib.sum(axis=1), rows.m.to_numpy(), atol=1e-9)
+
+
+def test_model_build_writes_every_model_and_reruns_identically(spark):
+    import tempfile
+
+    from revspark.sources.sinks import load_mart, stable_sample
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="revspark-warehouse-")
+    first = {r["model"]: (r["layer"], r["row_count"]) for r in warehouse.build_models(spark, base, out).collect()}
+    again = {r["model"]: (r["layer"], r["row_count"]) for r in warehouse.build_models(spark, base, out).collect()}
+    assert first == again and len(first) == 9
+    assert first["stg_customers"][1] == warehouse.stg_customers_job(spark, base).count()
+    assert load_mart(spark, "mart_revenue_summary", out).count() == first["mart_revenue_summary"][1]
+    s1 = stable_sample(load_mart(spark, "stg_transactions", out, "staging"), 50, "transaction_id").collect()
+    s2 = stable_sample(load_mart(spark, "stg_transactions", out, "staging").repartition(3), 50, "transaction_id").collect()
+    assert sorted(map(tuple, s1)) == sorted(map(tuple, s2)) and len(s1) == 50
