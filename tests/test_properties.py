@@ -194,3 +194,17 @@ def test_model_build_writes_every_model_and_reruns_identically(spark):
     s1 = stable_sample(load_mart(spark, "stg_transactions", out, "staging"), 50, "transaction_id").collect()
     s2 = stable_sample(load_mart(spark, "stg_transactions", out, "staging").repartition(3), 50, "transaction_id").collect()
     assert sorted(map(tuple, s1)) == sorted(map(tuple, s2)) and len(s1) == 50
+
+
+def test_quantiles_from_cumulative_buckets(spark):
+    from revspark.plans.score_monitoring import quantiles_from_buckets
+
+    inf = float("inf")
+    # Made-up counters: 10 rows up to 0.1, 30 up to 0.2, 40 up to 1.0 and 50 in total (10 above every bound).
+    rows = [("v", "m", 0.1, 10), ("v", "m", 0.2, 30), ("v", "m", 1.0, 40), ("v", "m", inf, 50)]
+    df = spark.createDataFrame(rows, "model_version string, metric string, le double, cumulative_count bigint")
+    got = {r["quantile"]: r["value"] for r in quantiles_from_buckets(df).collect()}
+    # median: rank 25 falls in (0.1, 0.2] with 10 below and 20 inside -> 0.1 + 0.1·15/20
+    assert got[0.5] == pytest.approx(0.175)
+    # 95th: rank 47.5 falls in the +Inf bucket -> the largest finite bound
+    assert got[0.95] == pytest.approx(1.0) and got[0.99] == pytest.approx(1.0)
