@@ -54,30 +54,49 @@ def velocity_columns(
     key: str, sec_col: str, amount: str, online: str, merchant: str, windows: dict[str, int] = WINDOWS,
     partition: Sequence[str] = ("_chunk",),
 ) -> list[Column]:
-    """The 18 card velocity features as window expressions (empty window gives 0)."""
+    """The 18 card velocity features as window expressions (an empty window gives null; callers map it to 0).
+
+    Counts, sums, sums of squares and online counts over [t - w, t) are differences of two growing frames
+    (all earlier seconds minus the seconds before t - w); Spark evaluates growing frames incrementally, so
+    these cost O(1) per row whatever the window holds. Only the maxima and the distinct-merchant counts use
+    sliding frames.
+    """
+    order = Window.partitionBy(key, *partition).orderBy(sec_col)
+
+    def upto(off):
+        return order.rangeBetween(Window.unboundedPreceding, off)
+
     def frame(w):
-        return Window.partitionBy(key, *partition).orderBy(sec_col).rangeBetween(-w, -1)
+        return order.rangeBetween(-w, -1)
 
-    out = []
     amt = F.col(amount)
-    cnt = {n: F.count(F.lit(1)).over(frame(w)) for n, w in windows.items()}
-    sm = {n: F.sum(amt).over(frame(w)) for n, w in windows.items()}
+    # Exact prefix sums: amounts as DECIMAL(18,6), squares as DECIMAL(37,12); the difference of two prefix
+    # sums is then exactly the window's sum, with no cancellation however long the history.
+    dec = amt.cast("decimal(18,6)")
+    on = F.when(F.col(online), 1).otherwise(0)
+
+    def windowed(agg, w):
+        return agg.over(upto(-1)) - F.coalesce(agg.over(upto(-w - 1)), F.lit(0))
+
+    cnt = {n: windowed(F.count(F.lit(1)), w) for n, w in windows.items()}
+    sm = {n: windowed(F.sum(dec), w).cast("double") for n, w in windows.items()}
+    out = []
     for n in windows:
-        out.append(cnt[n].cast("double").alias(f"txn_count_{n}"))
+        out.append(F.coalesce(cnt[n], F.lit(0)).cast("double").alias(f"txn_count_{n}"))
     for n in windows:
-        out.append(F.coalesce(sm[n], F.lit(0.0)).alias(f"amt_sum_{n}"))
+        out.append(F.when(cnt[n] > 0, sm[n]).otherwise(F.lit(0.0)).alias(f"amt_sum_{n}"))
     for n in ("1h", "24h", "7d"):
         out.append(F.when(cnt[n] > 0, sm[n] / cnt[n]).otherwise(F.lit(0.0)).alias(f"amt_mean_{n}"))
     for n in ("24h", "7d"):
         out.append(F.coalesce(F.max(amt).over(frame(windows[n])), F.lit(0.0)).alias(f"amt_max_{n}"))
-    out.append(
-        F.when(cnt["7d"] > 1, F.stddev_pop(amt).over(frame(windows["7d"]))).otherwise(F.lit(0.0)).alias("amt_std_7d")
-    )
+    n7 = cnt["7d"]
+    s7 = windowed(F.sum(dec), windows["7d"])
+    sq7 = windowed(F.sum(dec * dec), windows["7d"])
+    # n·Σx² − (Σx)² is exact in decimal (0 for identical amounts), so only the final division rounds.
+    var7 = (n7.cast("decimal(20,0)") * sq7 - s7 * s7).cast("double") / (n7 * n7)
+    out.append(F.when(n7 > 1, F.sqrt(F.greatest(var7, F.lit(0.0)))).otherwise(F.lit(0.0)).alias("amt_std_7d"))
     for n in ("1h", "24h"):
-        out.append(
-            F.sum(F.when(F.col(online), 1).otherwise(0)).over(frame(windows[n])).cast("double")
-            .alias(f"online_count_{n}")
-        )
+        out.append(F.coalesce(windowed(F.sum(on), windows[n]), F.lit(0)).cast("double").alias(f"online_count_{n}"))
     for n in ("24h", "7d"):
         out.append(
             F.size(F.collect_set(merchant).over(frame(windows[n]))).cast("double").alias(f"unique_merchants_{n}")

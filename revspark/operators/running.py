@@ -191,12 +191,20 @@ def tile_scores(
     """Per spec ``{score: (column, ascending)}`` a 1..k tile of every row, nulls last, ties by ``id_col``.
 
     ``method`` 'ntile' gives SQL NTILE buckets; 'qcut' gives equal-frequency buckets of the rank
-    (max(1, ceil((rank-1)·k/(N-1)))). Returns ``id_col`` plus one column per score.
+    (max(1, ceil((rank-1)·k/(N-1)))). The rankings are independent, so they run side by side.
+    Returns ``id_col`` plus one column per score.
     """
-    out = df.select(id_col)
-    for name, (col, ascending) in specs.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def rank(item):
+        name, (col, ascending) = item
         order = F.col(col).asc_nulls_last() if ascending else F.col(col).desc_nulls_last()
-        rt = global_row_number(df.select(id_col, col), [order], id_col, "_rn")
+        return name, global_row_number(df.select(id_col, col), [order], id_col, "_rn")
+
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        ranked = list(pool.map(rank, specs.items()))
+    out = df.select(id_col)
+    for name, rt in ranked:
         n = int(rt.total("_rn"))
         rn = F.col("_rn")
         expr = ntile_expr(rn, n, k) if method == "ntile" else quantile_bucket_expr(rn, n, k)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from revspark.operators.running import running_totals
 from revspark.plans import fraud_features, score_monitoring
+from revspark.session import ensure_checkpoint_dir
 from revspark.sources.sinks import append_rows, shared_path
 from revspark.sources.tables import read_table
 
@@ -26,32 +27,43 @@ DRIFT_SCORE = 0.1
 DATASET_SHARE = 0.5
 
 
-def _long(table: DataFrame, cols: list[str], split: dt.datetime, as_text: bool) -> DataFrame:
-    items = F.array(*[
-        F.struct(F.lit(c).alias("column"), (F.col(c).cast("string") if as_text else F.col(c).cast("double")).alias("value"))
-        for c in cols
-    ])
-    return table.select((F.col("timestamp") < F.lit(split)).alias("_ref"), F.explode(items).alias("i")).select(
-        "_ref", "i.column", "i.value"
-    ).where(F.col("value").isNotNull())
+def value_counts(table: DataFrame, split: dt.datetime) -> DataFrame:
+    """One pass over the feature table: per monitored column and distinct value, the reference and current
+    row counts. Numeric columns keep ``num`` (double), categorical ones ``cat`` (text); nulls are dropped.
+    The result holds one row per distinct value, far smaller than the table, and is materialised once."""
+    items = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("num"), F.lit(None).cast("string").alias("cat"))
+             for c in NUMERIC]
+    items += [F.struct(F.lit(c).alias("column"), F.lit(None).cast("double").alias("num"), F.col(c).cast("string").alias("cat"))
+              for c in CATEGORICAL]
+    long = table.select((F.col("timestamp") < F.lit(split)).alias("_ref"), F.explode(F.array(*items)).alias("i")).select(
+        "_ref", "i.column", "i.num", "i.cat"
+    ).where(F.col("num").isNotNull() | F.col("cat").isNotNull())
+    counts = long.groupBy("column", "num", "cat").agg(
+        F.sum(F.when(F.col("_ref"), 1).otherwise(0)).cast("double").alias("n_ref"),
+        F.sum(F.when(F.col("_ref"), 0).otherwise(1)).cast("double").alias("n_cur"),
+    )
+    ensure_checkpoint_dir(table.sparkSession)
+    return counts.checkpoint(eager=True)
 
 
-def wasserstein_scores(table: DataFrame, cols: list[str], split: dt.datetime) -> DataFrame:
-    long = _long(table, cols, split, as_text=False)
-    counts = long.groupBy("column", "value").agg(
-        F.sum(F.when(F.col("_ref"), 1).otherwise(0)).alias("n_ref"),
-        F.sum(F.when(F.col("_ref"), 0).otherwise(1)).alias("n_cur"),
-    )
-    rt = running_totals(counts, [F.col("value").asc()], {"c_ref": F.col("n_ref"), "c_cur": F.col("n_cur")},
+def wasserstein_scores(counts: DataFrame) -> DataFrame:
+    num = counts.where(F.col("num").isNotNull()).select("column", F.col("num").alias("value"), "n_ref", "n_cur")
+    rt = running_totals(num, [F.col("value").asc()], {"c_ref": F.col("n_ref"), "c_cur": F.col("n_cur")},
                         group_by=["column"], previous_of="value")
-    tot = counts.groupBy("column").agg(F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"))
+    tot = num.groupBy("column").agg(
+        F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"),
+        (F.sum(F.col("n_ref") * F.col("value")) / F.sum("n_ref")).alias("mean_ref"),
+    )
     # F at the previous distinct value = running total before this row.
     gap = F.abs((F.col("c_ref") - F.col("n_ref")) / F.col("tot_ref") - (F.col("c_cur") - F.col("n_cur")) / F.col("tot_cur"))
     w1 = rt.frame.join(F.broadcast(tot), "column").groupBy("column").agg(
         F.sum(F.when(F.col("prev_value").isNotNull(), gap * (F.col("value") - F.col("prev_value"))).otherwise(0.0)).alias("w1"),
         F.first("tot_ref").alias("tot_ref"), F.first("tot_cur").alias("tot_cur"),
     )
-    sd = long.where(F.col("_ref")).groupBy("column").agg(F.stddev_pop("value").alias("sd"))
+    # Population deviation of the reference values from the counts, centred on the mean (two passes).
+    sd = num.join(F.broadcast(tot.select("column", "mean_ref")), "column").groupBy("column").agg(
+        F.sqrt(F.sum(F.col("n_ref") * (F.col("value") - F.col("mean_ref")) ** 2) / F.sum("n_ref")).alias("sd")
+    )
     j = w1.join(sd, "column", "left")
     score = (
         F.when((F.col("tot_ref") == 0) | (F.col("tot_cur") == 0), F.lit(None).cast("double"))
@@ -62,13 +74,9 @@ def wasserstein_scores(table: DataFrame, cols: list[str], split: dt.datetime) ->
     return j.select("column", F.lit("wasserstein").alias("method"), score.alias("score"))
 
 
-def jensen_shannon_scores(table: DataFrame, cols: list[str], split: dt.datetime) -> DataFrame:
-    long = _long(table, cols, split, as_text=True)
-    counts = long.groupBy("column", "value").agg(
-        F.sum(F.when(F.col("_ref"), 1).otherwise(0)).alias("n_ref"),
-        F.sum(F.when(F.col("_ref"), 0).otherwise(1)).alias("n_cur"),
-    )
-    tot = counts.groupBy("column").agg(F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"))
+def jensen_shannon_scores(counts: DataFrame) -> DataFrame:
+    cat = counts.where(F.col("cat").isNotNull()).select("column", F.col("cat").alias("value"), "n_ref", "n_cur")
+    tot = cat.groupBy("column").agg(F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"))
     p = F.col("n_ref") / F.col("tot_ref")
     q = F.col("n_cur") / F.col("tot_cur")
     m = (p + q) / 2
@@ -76,14 +84,13 @@ def jensen_shannon_scores(table: DataFrame, cols: list[str], split: dt.datetime)
     def kl(a):
         return F.when(a > 0, a * F.log(a / m)).otherwise(0.0)
 
-    js = counts.join(F.broadcast(tot), "column").groupBy("column").agg(
-        F.sum(0.5 * kl(p) + 0.5 * kl(q)).alias("jsd")
-    )
+    js = cat.join(F.broadcast(tot), "column").groupBy("column").agg(F.sum(0.5 * kl(p) + 0.5 * kl(q)).alias("jsd"))
     return js.select("column", F.lit("jensen_shannon").alias("method"), F.sqrt(F.greatest(F.col("jsd"), F.lit(0.0))).alias("score"))
 
 
 def column_drift(table: DataFrame, split: dt.datetime = fraud_features.TRAIN_END) -> DataFrame:
-    scores = wasserstein_scores(table, NUMERIC, split).unionByName(jensen_shannon_scores(table, CATEGORICAL, split))
+    counts = value_counts(table, split)
+    scores = wasserstein_scores(counts).unionByName(jensen_shannon_scores(counts))
     return scores.select("column", "method", "score", (F.col("score") >= DRIFT_SCORE).alias("drifted"))
 
 

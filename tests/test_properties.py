@@ -208,3 +208,34 @@ def test_quantiles_from_cumulative_buckets(spark):
     assert got[0.5] == pytest.approx(0.175)
     # 95th: rank 47.5 falls in the +Inf bucket -> the largest finite bound
     assert got[0.95] == pytest.approx(1.0) and got[0.99] == pytest.approx(1.0)
+
+
+def test_column_drift_matches_brute_force(spark):
+    from revspark.plans import drift
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table = fraud_features.fraud_feature_table(read_table(spark, base, "card_txns"))
+    got = {r["column"]: r["score"] for r in drift.column_drift(table).collect()}
+    pdf = table.select("timestamp", *drift.NUMERIC, *drift.CATEGORICAL).toPandas()
+    ref = pdf["timestamp"] < np.datetime64("2024-12-01")
+    for c in drift.NUMERIC:
+        a = pdf.loc[ref, c].dropna().to_numpy(dtype=float)
+        b = pdf.loc[~ref, c].dropna().to_numpy(dtype=float)
+        grid = np.unique(np.concatenate([a, b]))
+        fa = np.searchsorted(np.sort(a), grid, side="right") / len(a)
+        fb = np.searchsorted(np.sort(b), grid, side="right") / len(b)
+        w1 = float(np.sum(np.abs(fa - fb)[:-1] * np.diff(grid)))
+        sd = a.std()
+        exp = w1 / sd if sd > 0 else (0.0 if w1 == 0 else float("inf"))
+        assert got[c] == pytest.approx(exp, rel=1e-9, abs=1e-12), c
+    for c in drift.CATEGORICAL:
+        a = pdf.loc[ref, c].dropna().astype(str).value_counts(normalize=True)
+        b = pdf.loc[~ref, c].dropna().astype(str).value_counts(normalize=True)
+        keys = sorted(set(a.index) | set(b.index))
+        p = np.array([a.get(k, 0.0) for k in keys])
+        q = np.array([b.get(k, 0.0) for k in keys])
+        m = (p + q) / 2
+        def kl(x):
+            return np.sum(np.where(x > 0, x * np.log(np.where(x > 0, x, 1) / m), 0.0))
+
+        assert got[c] == pytest.approx(math.sqrt(0.5 * kl(p) + 0.5 * kl(q)), abs=1e-12), c
