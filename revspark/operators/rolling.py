@@ -6,9 +6,13 @@ order among ties does not matter. All windows share one partitioning and one sor
 
 Hot keys. A window partition is processed by one task, so a key holding a large share of all rows (a fleet
 card) would serialise the job. Keys with more than ``hot_rows`` rows are therefore split into time chunks of
-``chunk_seconds``; every row of such a key is also copied, as context only, into the chunks whose frames can
-reach it (ceil(max window / chunk) following chunks). Each task then sees at most one chunk plus the
-longest window of one key, and the result is identical to the unsplit computation.
+``chunk_seconds`` (default: one longest window); every row of such a key is also copied, as context only, into
+the chunks whose frames can reach it (ceil(max window / chunk) following chunks, i.e. one). Each task then
+sees at most one chunk plus the longest window of one key - twice the rows of the hot key in total, spread
+over many tasks - and the result is identical to the unsplit computation.
+
+Counts and sums are differences of growing frames (O(1) per row); only maxima and distinct merchants use
+sliding frames, whose cost per row grows with the rows inside the frame.
 """
 
 from __future__ import annotations
@@ -118,8 +122,8 @@ def add_velocity(
     amount: str = "amount",
     online: str = "is_online",
     merchant: str = "merchant_id",
-    hot_rows: int = 200_000,
-    chunk_seconds: int = 86_400,
+    hot_rows: int = 10_000,
+    chunk_seconds: int = 604_800,
 ) -> DataFrame:
     """``df`` with the 18 velocity columns appended (every input row kept, repeats included)."""
     with_sec = df.withColumn("_sec", epoch_seconds(F.col(ts)))

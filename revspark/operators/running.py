@@ -191,19 +191,23 @@ def tile_scores(
     """Per spec ``{score: (column, ascending)}`` a 1..k tile of every row, nulls last, ties by ``id_col``.
 
     ``method`` 'ntile' gives SQL NTILE buckets; 'qcut' gives equal-frequency buckets of the rank
-    (max(1, ceil((rank-1)·k/(N-1)))). The rankings are independent, so they run side by side.
+    (max(1, ceil((rank-1)·k/(N-1)))). The key columns are materialised once and the rankings, which are
+    independent, run side by side.
     Returns ``id_col`` plus one column per score.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = df.select(id_col, *{c for c, _ in specs.values()}).checkpoint(eager=True)
+
     def rank(item):
         name, (col, ascending) = item
         order = F.col(col).asc_nulls_last() if ascending else F.col(col).desc_nulls_last()
-        return name, global_row_number(df.select(id_col, col), [order], id_col, "_rn")
+        return name, global_row_number(keys.select(id_col, col), [order], id_col, "_rn")
 
     with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
         ranked = list(pool.map(rank, specs.items()))
-    out = df.select(id_col)
+    out = keys.select(id_col)
     for name, rt in ranked:
         n = int(rt.total("_rn"))
         rn = F.col("_rn")

@@ -66,7 +66,7 @@ def txn_derived(card: DataFrame) -> DataFrame:
     return card.select("transaction_id", "timestamp", *derived_columns())
 
 
-def velocity_features(card: DataFrame, hot_rows: int = 200_000) -> DataFrame:
+def velocity_features(card: DataFrame, hot_rows: int = 10_000) -> DataFrame:
     v = add_velocity(card, hot_rows=hot_rows)
     return v.select("transaction_id", "user_id", "timestamp", *VELOCITY_NAMES)
 
@@ -84,7 +84,7 @@ def behavioural_columns() -> list[F.Column]:
     ]
 
 
-def behavioral_features(card: DataFrame, hot_rows: int = 200_000) -> DataFrame:
+def behavioral_features(card: DataFrame, hot_rows: int = 10_000) -> DataFrame:
     return add_velocity(card, hot_rows=hot_rows).select("transaction_id", *behavioural_columns())
 
 
@@ -173,7 +173,7 @@ def encode_txn_categories(card: DataFrame) -> DataFrame:
     return apply_category_codes(card, codes).select("transaction_id", *ENCODED.values())
 
 
-def fraud_feature_table(card: DataFrame, hot_rows: int = 200_000) -> DataFrame:
+def fraud_feature_table(card: DataFrame, hot_rows: int = 10_000) -> DataFrame:
     """All card columns plus derived, velocity, behavioural and network features; the merchant rate is the
     leakage-safe fitted one."""
     rates = fit_merchant_rates(fit_rows(card))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revspark.functions.columns import round_half_away
 from revspark.operators.running import tile_scores
 from revspark.plans import warehouse
+from revspark.session import ensure_checkpoint_dir
 
 # Named segment per (recency, frequency, monetary) tier pattern; H = High, M = Mid, L = Low.
 SEGMENT_RULES = {
@@ -176,7 +177,8 @@ PROFILE = ["company_name", "plan_name", "mrr", "ltv", "health_score", "days_sinc
 
 
 def _rfm_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    metrics = warehouse.int_customer_metrics_job(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    metrics = warehouse.int_customer_metrics_job(spark, base_dir).checkpoint(eager=True)
     return compute_rfm(metrics).join(metrics.select("customer_id", *PROFILE), "customer_id")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from revspark.functions.columns import month_diff, round_half_away, safe_div
 from revspark.operators.intervals import expand_live_months
 from revspark.operators.running import tile_scores
+from revspark.session import ensure_checkpoint_dir
 from revspark.sources.sinks import materialize, output_root
 from revspark.sources.tables import read_table
 
@@ -364,7 +365,11 @@ def _rfm_segment_rule(r, f, m):
 
 
 def mart_customer_360(metrics: DataFrame) -> DataFrame:
-    """Customer metrics plus SQL-style RFM quintiles and segment, health tier, LTV tier and event rate."""
+    """Customer metrics plus SQL-style RFM quintiles and segment, health tier, LTV tier and event rate.
+
+    The profile is materialised once (reliable checkpoint): the rankings and the output all read it."""
+    ensure_checkpoint_dir(metrics.sparkSession)
+    metrics = metrics.checkpoint(eager=True)
     scores = tile_scores(
         metrics,
         {
