@@ -263,6 +263,11 @@ def _series(spark: SparkSession, base_dir: str) -> DataFrame:
     return mrr_series(warehouse.mart_revenue_summary_job(spark, base_dir))
 
 
+def mrr_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly MRR series the forecasts fit: total and per plan, positive values only."""
+    return _series(spark, base_dir)
+
+
 def forecast_linear_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_linear(_series(spark, base_dir)).select(
         "series_key", "ds", "forecast", "lower_bound", "upper_bound", "horizon"

@@ -18,6 +18,11 @@ DEPENDS: dict[str, list[str]] = {
     "cohort_retention_acquired": ["cohort_activity"],
     "mart_revenue_summary": ["int_monthly_revenue", "stg_subscriptions"],
     "mart_customer_360": ["int_customer_metrics"],
+    "calendar_months": ["stg_transactions"],
+    "latest_subscription": ["stg_subscriptions"],
+    "customer_months": ["calendar_months", "stg_subscriptions"],
+    "mrr_movements": ["customer_months"],
+    "plan_monthly": ["stg_subscriptions"],
     "rfm_scores": ["int_customer_metrics"],
     "rfm_profile": ["rfm_scores"],
     "segment_summary": ["rfm_profile"],

@@ -556,6 +556,33 @@ def cohort_retention_acquired_job(spark: SparkSession, base_dir: str) -> DataFra
     return cohort_retention_acquired(s["stg_customers"], s["stg_subscriptions"])
 
 
+def calendar_months_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months with at least one payment: the calendar of the revenue waterfall."""
+    return calendar_months(stg_transactions(read_table(spark, base_dir, "billing_txns")))
+
+
+def latest_subscription_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's current subscription (latest start, ties by greatest subscription id)."""
+    return latest_subscription(stg_subscriptions(read_table(spark, base_dir, "subscriptions")))
+
+
+def customer_months_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid subscription rows live on each calendar month start (the waterfall's input)."""
+    s = staged(spark, base_dir)
+    return customer_months(s["stg_subscriptions"], calendar_months(s["stg_transactions"]))
+
+
+def mrr_movements_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer-month detail of the waterfall: previous MRR and movement class of every live row."""
+    s = staged(spark, base_dir)
+    return mrr_movements(customer_months(s["stg_subscriptions"], calendar_months(s["stg_transactions"])))
+
+
+def plan_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per spine month, MRR and distinct customers of each plan."""
+    return plan_monthly(stg_subscriptions(read_table(spark, base_dir, "subscriptions")))
+
+
 def mart_revenue_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     s = staged(spark, base_dir)
     return mart_revenue_summary(int_monthly_revenue(s["stg_subscriptions"], s["stg_transactions"]), s["stg_subscriptions"])

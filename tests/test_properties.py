@@ -239,3 +239,18 @@ def test_column_drift_matches_brute_force(spark):
             return np.sum(np.where(x > 0, x * np.log(np.where(x > 0, x, 1) / m), 0.0))
 
         assert got[c] == pytest.approx(math.sqrt(0.5 * kl(p) + 0.5 * kl(q)), abs=1e-12), c
+
+
+def test_csv_and_parquet_exports_round_trip(spark, base):
+    import tempfile
+
+    from revspark.sources.sinks import write_csv_and_parquet
+
+    df = warehouse.stg_subscriptions_job(spark, base)
+    out = tempfile.mkdtemp(prefix="revspark-export-")
+    write_csv_and_parquet(df, out)
+    back_csv = spark.read.schema(df.schema).option("header", True).csv(f"{out}/csv")
+    back_parquet = spark.read.parquet(f"{out}/parquet")
+    rows = sorted(map(tuple, df.collect()), key=str)
+    assert sorted(map(tuple, back_csv.collect()), key=str) == rows
+    assert sorted(map(tuple, back_parquet.collect()), key=str) == rows
