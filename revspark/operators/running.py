@@ -58,13 +58,14 @@ def running_totals(
     group_by: Sequence[str] = (),
     previous_of: str | None = None,
     num_partitions: int | None = None,
+    carry: Sequence[str] = (),
 ) -> RunningTotals:
     """Append inclusive running sums ``name`` for every ``sums`` entry, ordered by ``order_by`` and
     restarted for every ``group_by`` key.
 
-    ``group_by`` columns must be strings or integers. If ``previous_of`` names the (single) order column,
-    a column ``prev_<previous_of>`` holds its value on the preceding row of the same group (null on the
-    first row). Sums are doubles.
+    ``group_by`` columns must be strings or integers. For ``previous_of`` and every ``carry`` column c, a
+    column ``prev_<c>`` holds c on the preceding row of the same group (null on the first row) - a LAG that,
+    unlike a window, never needs one group in one task. Sums are doubles.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -77,12 +78,14 @@ def running_totals(
     keys = [F.col(g) for g in group_by] + list(order_by)
     staged = staged.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
+    tracked = list(dict.fromkeys(([previous_of] if previous_of else []) + list(carry)))
+    lasts = [f"__last{i}" for i in range(len(tracked))]
     fields = [staged.schema[g] for g in group_by]
     meta_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in fields]
         + [T.StructField("__pid", T.IntegerType())]
         + [T.StructField(v, T.DoubleType()) for v in vcols]
-        + ([T.StructField("__last", staged.schema[previous_of].dataType, True)] if previous_of else [])
+        + [T.StructField(name, staged.schema[c].dataType, True) for name, c in zip(lasts, tracked)]
     )
 
     def partition_summary(batches):
@@ -92,11 +95,11 @@ def running_totals(
             for key, sub in _group_iter(pdf, group_by):
                 cur = acc.setdefault(key, [np.zeros(len(vcols)), None])
                 cur[0] = cur[0] + sub[vcols].to_numpy(dtype="float64").sum(axis=0)
-                if previous_of:
-                    cur[1] = sub[previous_of].iloc[-1]
+                if tracked:
+                    cur[1] = [sub[c].iloc[-1] for c in tracked]
         rows = []
         for key, (s, last) in acc.items():
-            rows.append(list(key) + [pid] + list(s) + ([last] if previous_of else []))
+            rows.append(list(key) + [pid] + list(s) + (list(last) if tracked else []))
         yield pd.DataFrame(rows, columns=meta_schema.fieldNames())
 
     meta = staged.mapInPandas(partition_summary, meta_schema).collect()
@@ -114,44 +117,45 @@ def running_totals(
         for r in sorted(rows, key=lambda x: x["__pid"]):
             offsets[key + (r["__pid"],)] = (run.copy(), last)
             run = run + np.array([r[v] for v in vcols], dtype="float64")
-            if previous_of:
-                last = r["__last"]
+            if tracked:
+                last = [r[name] for name in lasts]
         totals[key] = dict(zip(names, run.tolist()))
 
     out_fields = [f for f in staged.schema.fields if f.name not in vcols]
     out_schema = T.StructType(
         out_fields
         + [T.StructField(nm, T.DoubleType()) for nm in names]
-        + ([T.StructField(f"prev_{previous_of}", staged.schema[previous_of].dataType, True)] if previous_of else [])
+        + [T.StructField(f"prev_{c}", staged.schema[c].dataType, True) for c in tracked]
     )
     keep = [f.name for f in out_fields]
 
     def apply_offsets(batches):
         pid = TaskContext.get().partitionId()
-        carry: dict[tuple, tuple[np.ndarray, object]] = {}
+        state: dict[tuple, tuple[np.ndarray, object]] = {}
         for pdf in batches:
             if pdf.empty:
                 continue
             cum = np.zeros((len(pdf), len(vcols)))
-            prev = [None] * len(pdf) if previous_of else None
+            prev = [[None] * len(pdf) for _ in tracked]
             for key, sub in _group_iter(pdf, group_by):
                 nkey = _norm(key)
-                start, last = carry.get(nkey) or offsets.get(nkey + (pid,), (np.zeros(len(vcols)), None))
+                start, last = state.get(nkey) or offsets.get(nkey + (pid,), (np.zeros(len(vcols)), None))
                 vals = sub[vcols].to_numpy(dtype="float64")
                 c = np.cumsum(vals, axis=0) + start
                 pos = pdf.index.get_indexer(sub.index)
                 cum[pos] = c
-                if previous_of:
-                    ov = sub[previous_of].tolist()
-                    for j, p in enumerate(pos):
-                        prev[p] = last if j == 0 else ov[j - 1]
-                    last = ov[-1]
-                carry[nkey] = (c[-1], last)
+                if tracked:
+                    for t, col in enumerate(tracked):
+                        ov = sub[col].tolist()
+                        for j, p in enumerate(pos):
+                            prev[t][p] = (last[t] if last is not None else None) if j == 0 else ov[j - 1]
+                    last = [sub[col].iloc[-1] for col in tracked]
+                state[nkey] = (c[-1] if len(c) else start, last)
             out = pdf[keep].copy()
             for i, nm in enumerate(names):
                 out[nm] = cum[:, i]
-            if previous_of:
-                out[f"prev_{previous_of}"] = pd.Series(prev, index=pdf.index, dtype=object)
+            for t, col in enumerate(tracked):
+                out[f"prev_{col}"] = pd.Series(prev[t], index=pdf.index, dtype=object)
             yield out
 
     frame = staged.mapInPandas(apply_offsets, out_schema)

@@ -9,8 +9,9 @@ Scale notes
   use the same hash key and add no exchange of their own.
 * Subscription-month membership is an interval expansion bounded by the calendar (see
   :mod:`revspark.operators.intervals`), not a nested-loop range join.
-* Quintile scores use :mod:`revspark.operators.running` (exact global row numbers over range partitions)
-  instead of an un-partitioned window.
+* Quintile scores and the per-customer previous live row of the waterfall use
+  :mod:`revspark.operators.running` (range partitions, exact) instead of windows whose partition is one
+  whole group.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from revspark.functions.columns import month_diff, round_half_away, safe_div
 from revspark.operators.intervals import expand_live_months
-from revspark.operators.running import tile_scores
+from revspark.operators.running import running_totals, tile_scores
 from revspark.session import ensure_checkpoint_dir
 from revspark.sources.sinks import materialize, output_root
 from revspark.sources.tables import read_table
@@ -286,10 +287,14 @@ def customer_months(stg_subs: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def mrr_movements(cust_months: DataFrame) -> DataFrame:
-    """Classify each live row against the customer's previous live row (month, then subscription_id)."""
-    w = Window.partitionBy("customer_id").orderBy("month", "subscription_id")
-    prev = F.lag("mrr").over(w)
-    return cust_months.withColumn("prev_mrr", prev).withColumn(
+    """Classify each live row against the customer's previous live row (month, then subscription_id).
+
+    The previous row comes from the running-totals operator (range partitions on customer, month,
+    subscription), so even a customer holding a large share of all live rows is spread over many tasks.
+    """
+    rt = running_totals(cust_months, [F.col("month").asc(), F.col("subscription_id").asc()], {},
+                        group_by=["customer_id"], carry=["mrr"])
+    return rt.frame.withColumn(
         "mrr_type",
         F.when(F.col("prev_mrr").isNull(), "new")
         .when(F.col("mrr") > F.col("prev_mrr"), "expansion")

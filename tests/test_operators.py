@@ -172,3 +172,16 @@ def test_velocity_hot_card_split_on_real_table(spark):
     a = a.sort_values(["transaction_id"] + VELOCITY_NAMES).reset_index(drop=True)
     b = b.sort_values(["transaction_id"] + VELOCITY_NAMES).reset_index(drop=True)
     assert np.allclose(a[VELOCITY_NAMES].to_numpy(), b[VELOCITY_NAMES].to_numpy())
+
+
+def test_running_totals_carries_previous_values_across_partitions(spark):
+    rng = random.Random(2)
+    rows = [("hot", i, float(rng.randint(0, 9))) for i in range(300)]  # one group holding most rows
+    rows += [(f"g{i % 5}", i, float(i)) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, k int, v double")
+    rt = running_totals(df, [F.col("k").asc()], {}, group_by=["g"], carry=["v"], num_partitions=9)
+    got = rt.frame.toPandas().sort_values(["g", "k"]).reset_index(drop=True)
+    exp = df.toPandas().sort_values(["g", "k"]).reset_index(drop=True)
+    exp["prev_v"] = exp.groupby("g")["v"].shift(1)
+    assert got["prev_v"].isna().equals(exp["prev_v"].isna())
+    assert np.allclose(got["prev_v"].fillna(-1).astype(float), exp["prev_v"].fillna(-1))
