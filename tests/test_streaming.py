@@ -167,3 +167,33 @@ def test_stream_velocity_uses_arrival_order(spark):
         assert got[tid]["amt_sum_7d"] == pytest.approx(s7) and got[tid]["unique_merchants_7d"] == u7
     # The late row sees the two earlier-stamped rows stored before it, not row c, which is stamped after it.
     assert got["late"]["txn_count_1h"] == 2
+
+
+def test_stream_scoring_equals_batch_scoring(spark):
+    import json
+
+    from revspark.plans import fraud_features, fraud_model
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    path = tempfile.mkdtemp(prefix="revspark-fraud-model-")
+    data, _, codes = fraud_model.prepared(read_table(spark, base, "card_txns"))
+    codes.write.parquet(f"{path}/category_codes")
+    small = {"maxIter": 3, "maxDepth": 3, "stepSize": 0.3}
+    rows = data.where(F.col("split") != "test")
+    fraud_model._fit(rows, small, False).write().save(f"{path}/model_a")
+    fraud_model._fit(rows, dict(small, maxDepth=2), False).write().save(f"{path}/model_b")
+    spark.createDataFrame([(json.dumps({"weight": 0.4}),)], "params string").write.json(f"{path}/best_params")
+    model = fraud_model.FraudEnsemble(spark, path)
+
+    batch = fraud_model.score_requests(model, fraud_features.validate_requests(read_table(spark, base, "score_requests")))
+    sink, ck = _dirs()
+    src = jobs.read_stream(spark, base, "score_requests")
+    streamed = jobs.stream_scoring(spark, src, model, sink, sink + "-quarantine", ck)
+    cols = ["transaction_id", "fraud_score", "risk_level", "is_fraud", "decision", "threshold_used", "received_at"]
+    first = _rows(streamed, cols)
+    assert first == _rows(batch, cols)
+    again = jobs.stream_scoring(spark, jobs.read_stream(spark, base, "score_requests"), model, sink, sink + "-quarantine", ck)
+    assert _rows(again, cols) == first
+    rejected = spark.read.parquet(sink + "-quarantine")
+    assert rejected.count() + len(first) == read_table(spark, base, "score_requests").count()
+    assert rejected.where(F.col("reject_reason").isNull()).count() == 0
