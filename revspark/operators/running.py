@@ -69,14 +69,16 @@ def running_totals(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(sums)
     vcols = [f"__v{i}" for i in range(len(names))]
     group_by = list(group_by)
 
     staged = df.select("*", *[sums[nm].cast("double").alias(v) for nm, v in zip(names, vcols)])
     keys = [F.col(g) for g in group_by] + list(order_by)
-    staged = staged.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution sizes the range partitions from the data (coalescing only
+    # merges neighbouring ranges, so partition order still follows the sort order).
+    ranged = staged.repartitionByRange(num_partitions, *keys) if num_partitions else staged.repartitionByRange(*keys)
+    staged = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
 
     tracked = list(dict.fromkeys(([previous_of] if previous_of else []) + list(carry)))
     lasts = [f"__last{i}" for i in range(len(tracked))]
