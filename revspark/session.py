@@ -7,15 +7,19 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "revspark") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "revspark", driver_memory: str = "8g"
+) -> SparkSession:
     """Create (or fetch) a session configured the way the jobs expect.
 
-    On a cluster, pass the master through spark-submit instead and size ``shuffle_partitions`` so that one
-    partition holds roughly 128-256 MB of shuffled data.
+    In local mode the driver JVM is the only executor, so its heap (``driver_memory``) bounds caching and
+    concurrent model fits. On a cluster, pass the master through spark-submit instead and size
+    ``shuffle_partitions`` so that one partition holds roughly 128-256 MB of shuffled data.
     """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
