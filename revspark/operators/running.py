@@ -39,14 +39,6 @@ class RunningTotals:
         return self.totals.get(group, {}).get(name, 0.0)
 
 
-def _group_iter(pdf: pd.DataFrame, group_by: Sequence[str]):
-    if not group_by:
-        yield (), pdf
-        return
-    for key, sub in pdf.groupby(list(group_by), sort=False, dropna=False):
-        yield (key if isinstance(key, tuple) else (key,)), sub
-
-
 def _norm(key: tuple) -> tuple:
     return tuple(None if (isinstance(k, float) and np.isnan(k)) else k for k in key)
 
@@ -94,11 +86,27 @@ def running_totals(
         pid = TaskContext.get().partitionId()
         acc: dict[tuple, list] = {}
         for pdf in batches:
-            for key, sub in _group_iter(pdf, group_by):
+            n = len(pdf)
+            if n == 0:
+                continue
+            if group_by:
+                keys_df = pdf[group_by]
+                new_group = ~(keys_df == keys_df.shift(1)).all(axis=1).to_numpy()
+                new_group[0] = True
+                starts = np.flatnonzero(new_group)
+                start_keys = [tuple(keys_df.iloc[i]) for i in starts]
+            else:
+                starts = np.array([0])
+                start_keys = [()]
+            ends = np.r_[starts[1:] - 1, n - 1]
+            vals = pdf[vcols].to_numpy(dtype="float64")
+            sums = np.add.reduceat(vals, starts, axis=0) if len(vcols) else np.zeros((len(starts), 0))
+            tracked_vals = [pdf[c].to_numpy(dtype=object) for c in tracked]
+            for gi, key in enumerate(start_keys):
                 cur = acc.setdefault(key, [np.zeros(len(vcols)), None])
-                cur[0] = cur[0] + sub[vcols].to_numpy(dtype="float64").sum(axis=0)
+                cur[0] = cur[0] + sums[gi]
                 if tracked:
-                    cur[1] = [sub[c].iloc[-1] for c in tracked]
+                    cur[1] = [a[ends[gi]] for a in tracked_vals]
         rows = []
         for key, (s, last) in acc.items():
             rows.append(list(key) + [pid] + list(s) + (list(last) if tracked else []))
@@ -134,30 +142,46 @@ def running_totals(
     def apply_offsets(batches):
         pid = TaskContext.get().partitionId()
         state: dict[tuple, tuple[np.ndarray, object]] = {}
+        zeros = np.zeros(len(vcols))
         for pdf in batches:
-            if pdf.empty:
+            n = len(pdf)
+            if n == 0:
                 continue
-            cum = np.zeros((len(pdf), len(vcols)))
-            prev = [[None] * len(pdf) for _ in tracked]
-            for key, sub in _group_iter(pdf, group_by):
-                nkey = _norm(key)
-                start, last = state.get(nkey) or offsets.get(nkey + (pid,), (np.zeros(len(vcols)), None))
-                vals = sub[vcols].to_numpy(dtype="float64")
-                c = np.cumsum(vals, axis=0) + start
-                pos = pdf.index.get_indexer(sub.index)
-                cum[pos] = c
-                if tracked:
-                    for t, col in enumerate(tracked):
-                        ov = sub[col].tolist()
-                        for j, p in enumerate(pos):
-                            prev[t][p] = (last[t] if last is not None else None) if j == 0 else ov[j - 1]
-                    last = [sub[col].iloc[-1] for col in tracked]
-                state[nkey] = (c[-1] if len(c) else start, last)
+            # Rows arrive sorted by (group, order): a group is a run of equal keys. Python loops only over
+            # the group starts of the batch; sums and previous values are vectorised.
+            if group_by:
+                keys_df = pdf[group_by]
+                new_group = ~(keys_df == keys_df.shift(1)).all(axis=1).to_numpy()
+                new_group[0] = True
+                starts = np.flatnonzero(new_group)
+                start_keys = [_norm(tuple(keys_df.iloc[i])) for i in starts]
+            else:
+                starts = np.array([0])
+                start_keys = [()]
+            gid = np.cumsum(np.isin(np.arange(n), starts)) - 1
+            ends = np.r_[starts[1:] - 1, n - 1]
+            base = np.zeros((len(starts), len(vcols)))
+            lasts = []
+            for gi, key in enumerate(start_keys):
+                st, last = state.get(key) or offsets.get(key + (pid,), (zeros, None))
+                base[gi] = st
+                lasts.append(last)
+            vals = pdf[vcols].to_numpy(dtype="float64")
+            cum = (pd.DataFrame(vals).groupby(gid).cumsum().to_numpy() if len(vcols) else vals) + base[gid]
             out = pdf[keep].copy()
             for i, nm in enumerate(names):
                 out[nm] = cum[:, i]
+            tracked_vals = []
             for t, col in enumerate(tracked):
-                out[f"prev_{col}"] = pd.Series(prev[t], index=pdf.index, dtype=object)
+                arr = pdf[col].to_numpy(dtype=object)
+                prev = np.empty(n, dtype=object)
+                prev[1:] = arr[:-1]
+                prev[starts] = [(lst[t] if lst is not None else None) for lst in lasts]
+                out[f"prev_{col}"] = pd.Series(prev, index=pdf.index, dtype=object)
+                tracked_vals.append(arr)
+            for gi, key in enumerate(start_keys):
+                e = ends[gi]
+                state[key] = (cum[e] if len(vcols) else base[gi], [a[e] for a in tracked_vals] if tracked else None)
             yield out
 
     frame = staged.mapInPandas(apply_offsets, out_schema)
