@@ -68,6 +68,7 @@ DEPENDS: dict[str, list[str]] = {
     "performance_by_window": ["scored_log"],
     "score_ks": ["scored_log"],
     "blend_weight_search": ["scored_log"],
+    "histogram_quantile": ["scored_log"],
     "stream_risk_rates": ["distinct_scores"],
     "stream_score_hist": ["distinct_scores"],
     "stream_kpis": ["distinct_scores"],
