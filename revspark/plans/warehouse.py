@@ -9,9 +9,9 @@ Scale notes
   use the same hash key and add no exchange of their own.
 * Subscription-month membership is an interval expansion bounded by the calendar (see
   :mod:`revspark.operators.intervals`), not a nested-loop range join.
-* Quintile scores and the per-customer previous live row of the waterfall use
-  :mod:`revspark.operators.running` (range partitions, exact) instead of windows whose partition is one
-  whole group.
+* Quintile scores use :mod:`revspark.operators.running` (range partitions, exact) instead of a window whose
+  partition is all rows; the waterfall's previous live row uses windows bounded by one customer-month and by
+  the calendar (one aggregated row per customer and month), never a customer's whole history.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from revspark.functions.columns import month_diff, round_half_away, safe_div
 from revspark.operators.intervals import expand_live_months
-from revspark.operators.running import running_totals, tile_scores
+from revspark.operators.running import tile_scores
 from revspark.session import ensure_checkpoint_dir
 from revspark.sources.sinks import materialize, output_root
 from revspark.sources.tables import read_table
@@ -289,12 +289,25 @@ def customer_months(stg_subs: DataFrame, calendar: DataFrame) -> DataFrame:
 def mrr_movements(cust_months: DataFrame) -> DataFrame:
     """Classify each live row against the customer's previous live row (month, then subscription_id).
 
-    The previous row comes from the running-totals operator (range partitions on customer, month,
-    subscription), so even a customer holding a large share of all live rows is spread over many tasks.
+    The previous row is found without a window over a customer's whole history: inside one customer-month
+    (the subscriptions live on that month start) a LAG gives the previous subscription; the first row of a
+    customer-month takes the last row of the customer's previous live month, from a LAG over one aggregated row
+    per customer and month - at most one row per calendar month, however many rows the customer has.
     """
-    rt = running_totals(cust_months, [F.col("month").asc(), F.col("subscription_id").asc()], {},
-                        group_by=["customer_id"], carry=["mrr"])
-    return rt.frame.withColumn(
+    in_month = Window.partitionBy("customer_id", "month").orderBy("subscription_id")
+    rows = cust_months.select(
+        "*",
+        F.lag("mrr").over(in_month).alias("_prev_in_month"),
+        (F.row_number().over(in_month) == 1).alias("_first"),
+    )
+    per_month = cust_months.groupBy("customer_id", "month").agg(F.max_by("mrr", "subscription_id").alias("_last_mrr"))
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    prev_month = per_month.select(
+        "customer_id", "month", F.lag("_last_mrr").over(by_month).alias("_prev_month_mrr")
+    )
+    joined = rows.join(prev_month, ["customer_id", "month"], "left")
+    prev = F.when(F.col("_first"), F.col("_prev_month_mrr")).otherwise(F.col("_prev_in_month"))
+    return joined.select(*cust_months.columns, prev.alias("prev_mrr")).withColumn(
         "mrr_type",
         F.when(F.col("prev_mrr").isNull(), "new")
         .when(F.col("mrr") > F.col("prev_mrr"), "expansion")

@@ -254,3 +254,24 @@ def test_csv_and_parquet_exports_round_trip(spark, base):
     rows = sorted(map(tuple, df.collect()), key=str)
     assert sorted(map(tuple, back_csv.collect()), key=str) == rows
     assert sorted(map(tuple, back_parquet.collect()), key=str) == rows
+
+
+def test_mrr_movements_previous_row_matches_plain_lag(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(4)
+    rows = []
+    for c in range(6):
+        months = sorted(rng.sample(range(24), 10))  # live months with gaps (a customer who returns)
+        for m in months:
+            for s in range(rng.randint(1, 3) if c else 4):  # several subscriptions live on one month start
+                rows.append((dt.date(2022 + m // 12, m % 12 + 1, 1), f"c{c}", f"s{c}-{s}-{rng.randint(0, 99):02d}",
+                             "Growth", float(rng.randint(1, 5) * 100)))
+    rows += [(dt.date(2023, 1, 1), "c0", f"h{i:04d}", "Growth", float(i % 7)) for i in range(300)]  # a heavy month
+    df = spark.createDataFrame(rows, "month date, customer_id string, subscription_id string, plan_name string, mrr double")
+    got = warehouse.mrr_movements(df).toPandas().sort_values(["customer_id", "month", "subscription_id"]).reset_index(drop=True)
+    exp = df.toPandas().sort_values(["customer_id", "month", "subscription_id"]).reset_index(drop=True)
+    exp["prev_mrr"] = exp.groupby("customer_id")["mrr"].shift(1)
+    assert got["prev_mrr"].isna().equals(exp["prev_mrr"].isna())
+    assert np.allclose(got["prev_mrr"].fillna(-1), exp["prev_mrr"].fillna(-1))
