@@ -275,3 +275,23 @@ def test_mrr_movements_previous_row_matches_plain_lag(spark):
     exp["prev_mrr"] = exp.groupby("customer_id")["mrr"].shift(1)
     assert got["prev_mrr"].isna().equals(exp["prev_mrr"].isna())
     assert np.allclose(got["prev_mrr"].fillna(-1), exp["prev_mrr"].fillna(-1))
+
+
+def test_drift_history_appends_and_exposes_latest(spark):
+    import tempfile
+    import time
+
+    from revspark.plans import drift, score_monitoring
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table = fraud_features.fraud_feature_table(read_table(spark, base, "card_txns"))
+    scored = score_monitoring.scored_job_input(spark, base)
+    history = tempfile.mkdtemp(prefix="revspark-drift-history-")
+    first = drift.drift_check_run(spark, table, scored, history).collect()
+    time.sleep(1)
+    second = drift.drift_check_run(spark, table, scored, history).collect()
+    checks = spark.read.parquet(f"{history}/checks").orderBy("checked_at").collect()
+    assert len(checks) == 2 and checks[0] == first[0] and checks[1] == second[0]
+    assert second[0]["checked_at"] > first[0]["checked_at"] and second[0]["columns_checked"] == 12
+    cols = spark.read.parquet(f"{history}/columns")
+    assert cols.count() == 24 and cols.select("checked_at").distinct().count() == 2
