@@ -295,3 +295,16 @@ def test_drift_history_appends_and_exposes_latest(spark):
     assert second[0]["checked_at"] > first[0]["checked_at"] and second[0]["columns_checked"] == 12
     cols = spark.read.parquet(f"{history}/columns")
     assert cols.count() == 24 and cols.select("checked_at").distinct().count() == 2
+
+
+def test_accepted_and_quarantined_requests_partition_the_input(spark, odd):
+    import tempfile
+
+    validated = fraud_features.validate_requests(read_table(spark, odd, "score_requests")).drop("velocity")
+    root = tempfile.mkdtemp(prefix="revspark-requests-")
+    fraud_features.split_requests(validated, f"{root}/accepted", f"{root}/quarantine")
+    accepted = spark.read.parquet(f"{root}/accepted")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    assert accepted.count() + quarantine.count() == read_table(spark, odd, "score_requests").count()
+    assert quarantine.where(F.col("reject_reason").isNull()).count() == 0
+    assert "reject_reason" not in accepted.columns
