@@ -308,3 +308,12 @@ def test_accepted_and_quarantined_requests_partition_the_input(spark, odd):
     assert accepted.count() + quarantine.count() == read_table(spark, odd, "score_requests").count()
     assert quarantine.where(F.col("reject_reason").isNull()).count() == 0
     assert "reject_reason" not in accepted.columns
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_acquisition_cohorts_never_exceed_their_signups(spark, dataset):
+    b = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    df = warehouse.cohort_retention_acquired_job(spark, b).toPandas()
+    assert df.cohort_size.notna().all()
+    assert (df.retention_rate <= 100.0).all() and (df.active_customers <= df.cohort_size).all()
+    assert df.period_number.between(0, 24).all()
