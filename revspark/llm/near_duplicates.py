@@ -4,9 +4,9 @@ Documents are linked when the sets of their five-word shingles have a Jaccard si
 the connected components of these links.
 
 A table key normally needs its own min-hashes. Here each document has two small collections of ``HALVES`` half keys,
-and every pair of a left and a right half forms one table key: 144 tables of four rows each from 48 min-hashes instead
-of 576. Two documents at the similarity bound miss each other with a chance of ``2 * (1 - 0.75**2)**12``, about
-1 in 10,000, and far less above it.
+and every pair of a left and a right half forms one table key: 256 tables of six rows each from 96 min-hashes instead
+of 1,536. Two documents at the similarity bound miss each other with a chance of ``2 * (1 - 0.75**3)**16``, about
+3 in 10,000, and far less above it.
 
 Documents with equal shingle sets are collapsed first, so only different texts are ever compared. Within a table each
 text is compared with one leader; leaders change over the rounds, and only tables whose texts are not yet in one
@@ -28,21 +28,24 @@ from revspark.llm.components import connected_components
 from revspark.llm.shingles import mix, shingle_sets
 from revspark.llm.tables import chunks, read_text_table, saved
 
-#: Half keys in each of the two collections; each is made of two min-hashes.
-HALVES = 12
+#: Half keys in each of the two collections, and the min-hashes that make up one.
+HALVES = 16
+HALF_ROWS = 3
 #: Links need 100 * shared shingles >= MIN_PERCENT * all shingles of the two documents.
 MIN_PERCENT = 75
 #: Rounds in which each table compares its texts with one leader before the rest is compared pair by pair.
 LEADER_ROUNDS = 3
 
-_FACTORS = mix(np.arange(1, 4 * HALVES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, 2 * HALVES * HALF_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _half_keys(values: np.ndarray) -> np.ndarray:
     """The left half keys, then the right ones, of one non-empty shingle set."""
     lows = np.array([(values * factor).min() for factor in _FACTORS], np.uint64)
-    pairs = mix(lows[0::2]) + lows[1::2] + np.arange(2 * HALVES, dtype=np.uint64)
-    return mix(pairs).view(np.int64)
+    keys = np.arange(2 * HALVES, dtype=np.uint64)
+    for row in range(HALF_ROWS):
+        keys = mix(keys + lows[row::HALF_ROWS])
+    return keys.view(np.int64)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
