@@ -10,13 +10,15 @@ of 1,536. Two documents at the similarity bound miss each other with a chance of
 
 Documents with equal shingle sets are collapsed first, so only different texts are ever compared. Within a table each
 text is compared with one leader; leaders change over the rounds, and only tables whose texts are not yet in one
-component take part again. What is still apart after these rounds is compared pair by pair. Every link is confirmed on
-the full shingle sets.
+component take part again. Texts that are still apart after these rounds are then compared pair by pair in
+``STRICT_TABLES`` stricter tables, whose keys combine three half keys, so that texts which merely share a passage rarely meet. Every
+link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,8 @@ HALF_ROWS = 3
 MIN_PERCENT = 75
 #: Rounds in which each table compares its texts with one leader before the rest is compared pair by pair.
 LEADER_ROUNDS = 3
+#: Tables of nine min-hashes a key for the last comparison.
+STRICT_TABLES = 128
 
 _FACTORS = mix(np.arange(1, 2 * HALVES * HALF_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -84,7 +88,15 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(_confirm, "a long, b long")
 
 
-def _components(texts: DataFrame, tables: DataFrame) -> DataFrame:
+def _strict_keys(texts: DataFrame) -> DataFrame:
+    """Each text's keys in the strict tables, from its half keys."""
+    choose = random.Random(1)
+    halves = [F.get("left", F.lit(k)) for k in range(HALVES)] + [F.get("right", F.lit(k)) for k in range(HALVES)]
+    keys = F.array(*[F.xxhash64(F.lit(table), *choose.sample(halves, 3)) for table in range(STRICT_TABLES)])
+    return texts.withColumn("key", F.explode(keys)).drop("left", "right")
+
+
+def _components(texts: DataFrame, tables: DataFrame, half_keys: DataFrame) -> DataFrame:
     """Components of the texts that share table keys (``key``, ``doc_id``): ``node``, ``component``."""
     spark = tables.sparkSession
     edges = spark.createDataFrame([], "a long, b long")
@@ -105,7 +117,10 @@ def _components(texts: DataFrame, tables: DataFrame) -> DataFrame:
                 F.col("n_shingles").alias("n_b"), F.col("leader.component").alias("c_a"), F.col("component").alias("c_b"),
             )
         else:
-            rest = labelled.join(open_keys.select("key"), "key")
+            apart = labelled.join(open_keys.select("key"), "key").select("doc_id", "n_shingles", "component").distinct()
+            keys = saved(_strict_keys(apart.join(half_keys, "doc_id")).select("key", "doc_id", "n_shingles", "component"))
+            met = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            rest = keys.join(met.select("key"), "key")
             names = {"doc_id": "b", "n_shingles": "n_b", "component": "c_b"}
             pairs = rest.toDF("key", "a", "n_a", "c_a").join(rest.withColumnsRenamed(names), "key").where("a < b")
         pairs = pairs.where(f"c_a != c_b and 100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)")
@@ -144,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     used = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     tables = saved(keys.join(used, "key"))
     texts = saved(docs.join(tables.select("doc_id").distinct(), "doc_id"))
-    labels = _components(texts, tables)
+    labels = _components(texts, tables, different.select("doc_id", "left", "right"))
     grouped = texts_of.join(labels, F.col("representative") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "representative").alias("group_id")
     )
