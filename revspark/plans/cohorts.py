@@ -120,10 +120,12 @@ def benchmark_comparison(curve: DataFrame) -> DataFrame:
 
 
 def cohort_kpis(curve: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Mean retention after 1, 3 and 12 months and the number of cohorts. A period without a row has retention 0; a
+    period whose mean is unknown stays null."""
     def at(k):
-        return F.coalesce(F.max(F.when(F.col("period_number") == k, F.col("avg_retention"))), F.lit(0.0))
+        there = F.col("period_number") == k
+        return F.when(F.count_if(there) > 0, F.max(F.when(there, F.col("avg_retention")))).otherwise(0.0)
 
-    # A period with a row but a null mean reads as 0 as well.
     k = curve.agg(at(1).alias("m1_retention"), at(3).alias("m3_retention"), at(12).alias("m12_retention"))
     n = cohort.agg(F.countDistinct("cohort_month").cast("bigint").alias("cohorts"))
     return k.crossJoin(n)

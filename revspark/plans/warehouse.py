@@ -199,7 +199,8 @@ def revenue_by_customer(stg_txns: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("is_subscription"), _dec("recognized_revenue"))).cast("double").alias("subscription_revenue"),
             F.min("transaction_date").alias("first_payment_date"),
             F.max(F.when(ok_sub, F.col("transaction_date"))).alias("last_payment_date"),
-            F.avg(F.when(ok_sub, _dec("recognized_revenue"))).cast("double").alias("avg_transaction_value"),
+            (F.sum(F.when(ok_sub, _dec("recognized_revenue"))).cast("double") / F.count(F.when(ok_sub, F.col("recognized_revenue"))))
+            .alias("avg_transaction_value"),
         )
     )
 

@@ -27,18 +27,14 @@ from revspark.operators.rolling import VELOCITY_NAMES, WINDOWS
 from revspark.sources.sinks import output_root
 from revspark.sources.tables import SCHEMAS
 
-# How late (in event time) a score-log row may arrive and still be counted; backfills re-score whole days.
-SCORE_LATENESS = "30 days"
-# How long a request id is remembered to drop its replays (replays arrive minutes after the original).
-REPLAY_MEMORY = "1 day"
 
 
 def read_stream(spark: SparkSession, base_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``table`` from folder ``base_dir`` (files named ``<table>*.parquet``)."""
-    r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream table ``table`` from folder ``base_dir``: files, or folders of files, named ``<table>*.parquet``."""
+    r = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(base_dir)
+    return r.parquet(f"{base_dir.rstrip('/')}/{table}*.parquet")
 
 
 def run_until_caught_up(writer) -> None:
@@ -65,12 +61,9 @@ def latest_rows(spark: SparkSession, sink: str, keys: list[str], values: list[st
     )
 
 
-def distinct_scores(stream: DataFrame, lateness: str = SCORE_LATENESS) -> DataFrame:
-    return (
-        stream.where(F.col("fraud_score").isNotNull())
-        .withWatermark("scored_at", lateness)
-        .dropDuplicatesWithinWatermark(["model_version", "transaction_id"])
-    )
+def distinct_scores(stream: DataFrame) -> DataFrame:
+    """Each scored row once, however late it or its repeat arrives: backfills score months-old rows again."""
+    return stream.where(F.col("fraud_score").isNotNull()).dropDuplicates(["model_version", "transaction_id"])
 
 
 def score_bucket(score: F.Column) -> F.Column:
@@ -158,33 +151,20 @@ DEDUP_COLUMNS = ["transaction_id", "user_id", "merchant_id", "amount", "timestam
 DEDUP_SCHEMA = "transaction_id string, user_id string, merchant_id string, amount double, timestamp string, received_at timestamp"
 
 
-def _first_delivery_keeper(memory_ms: int):
-    """State function: emit the earliest delivery of an id once; remember the id until the watermark passes
-    its first arrival plus ``memory_ms``."""
-
-    def keep(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values("received_at", kind="stable").head(1)
-        arrived_ms = int(pd.Timestamp(first["received_at"].iloc[0]).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(max(arrived_ms + memory_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[DEDUP_COLUMNS]
-
-    return keep
+def _keep_first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """State function: emit the earliest delivery of an id in its first batch and remember the id for good."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists or rows.empty:
+        return
+    state.update((True,))
+    yield rows.sort_values("received_at", kind="stable").head(1)[DEDUP_COLUMNS]
 
 
-def dedup_requests(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str,
-                   memory: str = REPLAY_MEMORY) -> DataFrame:
+def dedup_requests(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Keep the earliest delivery of every transaction id (rows without an id all pass)."""
-    src = source.select(*DEDUP_COLUMNS).withWatermark("received_at", memory)
-    memory_ms = int(pd.Timedelta(memory).total_seconds() * 1000)
+    src = source.select(*DEDUP_COLUMNS)
     with_id = src.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").applyInPandasWithState(
-        _first_delivery_keeper(memory_ms), DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout
+        _keep_first_delivery, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
     no_id = src.where(F.col("transaction_id").isNull())
     run_until_caught_up(with_id.unionByName(no_id).writeStream.format("parquet").option("path", sink)
