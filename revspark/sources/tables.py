@@ -6,6 +6,8 @@ Parquet scan then prunes to the columns a job actually selects and receives its
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -75,6 +77,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def table_state(spark: SparkSession, base_dir: str, names: list[str]) -> str:
+    """Digest of the tables' files (names, sizes, times of change): equal as long as the tables are unchanged."""
+    digest = hashlib.sha1()
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        files = []
+        while found.hasNext():
+            file = found.next()
+            files.append(f"{file.getPath()}|{file.getLen()}|{file.getModificationTime()}")
+        digest.update("\n".join(sorted(files)).encode())
+    return digest.hexdigest()
+
+
 def register_raw_tables(spark: SparkSession, base_dir: str, prefix: str = "raw_") -> list[str]:
     """Register every raw table as a temporary view ``<prefix><name>`` for ad-hoc SQL."""
     names = []

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from revspark.operators import trees
 from revspark.plans import churn, forecast, fraud_features, fraud_model, fraud_split, warehouse
 from revspark.sources.tables import read_table
 
@@ -129,8 +130,10 @@ def test_holt_winters_recovers_a_seasonal_series(spark):
 
 def test_churn_model_machinery(spark, odd):
     metrics = warehouse.int_customer_metrics_job(spark, odd)
-    params = dict(maxIter=5, maxDepth=3, stepSize=0.3, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
-    model, m = churn.train_churn(churn.churn_features(metrics), params=params, cv_folds=3)
+    params = dict(trees=5, depth=3, rate=0.3, rows=0.8, columns=0.8, seed=42)
+    members, m = churn.train_churn(churn.churn_features(metrics), params=params, cv_folds=3)
+    model = churn.CalibratedModel.from_rows(members.collect())
+    assert len(model.members) == churn.CALIBRATION_FOLDS
     for k in ("roc_auc", "avg_precision", "cv_roc_auc_mean", "churn_rate"):
         assert 0.0 <= m[k] <= 1.0
     assert m["n_train"] == metrics.count()
@@ -147,36 +150,93 @@ def test_churn_model_machinery(spark, odd):
     assert (factors.risk_factors.map(len) <= 5).all()
 
 
+def test_churn_portfolio_views(spark):
+    rows = [("a", False, "Pro", 100.5, "High", 0.8), ("b", False, "Pro", None, "High", 0.6), ("c", False, None, 50.0, "Low", 0.1),
+            ("d", True, "Pro", 70.0, "High", 0.9), ("e", False, "Pro", 49.5, "Low", 0.3)]
+    scored = spark.createDataFrame(
+        rows, "customer_id string, is_churned boolean, plan_name string, mrr double, risk_tier string, churn_probability double")
+    assert tuple(churn.churn_risk_summary(scored).first()) == (4, 2, 50.0, 101.0, 50.3, 0.45)
+    assert {tuple(r) for r in churn.risk_tier_by_plan(scored).collect()} == {("Pro", "High", 2), ("Pro", "Low", 1)}
+    profile = {c: F.lit(None).cast("string") for c in (
+        "company_name", "health_score", "days_since_last_event", "support_tickets_90d", "failed_payments", "csm")}
+    listed = churn.high_risk_accounts(scored.withColumns(profile)).collect()
+    assert [(r["rank"], r["customer_id"]) for r in listed] == [(1, "a"), (2, "b")]
+
+
+def test_churn_training_reads_the_tables_each_time(spark, tmp_path, monkeypatch):
+    from revspark.sources.tables import read_table as raw
+
+    monkeypatch.setattr(churn, "BOOSTER", dict(churn.BOOSTER, trees=3))
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in churn.SOURCES:
+        raw(spark, base, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    first, state = churn.churn_training_job(spark, str(tmp_path)).first(), churn.model_dir(spark, str(tmp_path))
+    more = raw(spark, base, "accounts").withColumn("customer_id", F.concat("customer_id", F.lit("-2")))
+    more.write.mode("append").parquet(f"{tmp_path}/accounts.parquet")
+    assert churn.model_dir(spark, str(tmp_path)) != state
+    assert churn.churn_training_job(spark, str(tmp_path)).first()["n_train"] == 2 * first["n_train"]
+
+
 def test_fraud_search_machinery(spark, odd):
     card = read_table(spark, odd, "card_txns")
     data, _, _ = fraud_model.prepared(card)
-    small = {"maxIter": 4, "maxDepth": 3, "stepSize": 0.3, "subsamplingRate": 1.0, "featureSubsetStrategy": "all",
-             "minInstancesPerNode": 1}
-    trials = [{"trial": i, "model_a": small, "model_b": dict(small, maxDepth=2), "weight": w} for i, w in enumerate([0.3, 0.7])]
-    table, best = fraud_model.search(data, trials, workers=2)
+    small = {"trees": 4, "depth": 3, "rate": 0.3}
+    trials = [{"trial": i, "model_a": small, "model_b": dict(small, depth=2), "weight": w} for i, w in enumerate([0.3, 0.7])]
+    table, best = fraud_model.search(data, trials)
     rows = table.toPandas()
     assert len(rows) == 2 and rows.is_best.sum() == 1
     assert best["val_avg_precision"] == rows.val_avg_precision.max()
     assert 0.0 <= best["val_avg_precision"] <= 1.0
 
 
-def test_path_attributions_sum_to_margin(spark, odd):
-    import tempfile
+def _made_up_rows(n, seed=0):
+    """Random features with some missing values; the label depends on a product of two of them."""
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, 6))
+    y = (x[:, 0] * x[:, 1] + x[:, 2] > 1).astype(float)
+    x[rng.random(x.shape) < 0.02] = np.nan
+    return x, y
+
+
+def test_boosted_trees_rank_unseen_rows():
+    x, y = _made_up_rows(4000)
+    booster = trees.fit_booster(x[:3000], y[:3000], trees=150, depth=4, rate=0.1, rows=0.8, columns=0.8)
+    assert trees.average_precision(y[3000:], booster.margin(x[3000:])) > 0.85
+    stopped = trees.fit_booster(x[:3000], y[:3000], trees=400, depth=4, rate=0.3, validation=(x[3000:], y[3000:]), patience=10)
+    assert 1 <= len(stopped.value) < 400
+
+
+def test_first_split_is_the_best_of_all():
+    """A tree of depth 1 against every possible split, on values that each have a bin of their own."""
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 12, (300, 4)).astype(float), rng.integers(0, 2, 300).astype(float)
+    y[x[:, 2] > 7] = 1
+    booster = trees.fit_booster(x, y, trees=1, depth=1, rate=1.0)
+    weight = np.where(y == 1, (1 - y).sum() / y.sum(), 1.0)
+    slope, bend = weight * (0.5 - y), weight * 0.25
+
+    def gain(f, t):
+        sides = [x[:, f] <= t, x[:, f] > t]
+        return sum(slope[s].sum() ** 2 / (bend[s].sum() + trees.SHRINKAGE) for s in sides)
+
+    best = max(gain(f, t) for f in range(4) for t in range(11))
+    assert np.isclose(gain(booster.feature[0, 0], booster.threshold[0, 0]), best)
+
 
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.functions import vector_to_array
+def test_attributions_sum_to_margin(spark):
+    x, y = _made_up_rows(500)
+    booster = trees.fit_booster(x, y, trees=20, depth=4, rate=0.2)
+    base, credit = booster.contributions(x)
+    assert np.allclose(base + credit.sum(axis=1), booster.margin(x))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x[:50])], "id int, x array<double>")
+    out = trees.attribute(df, "x", [(booster, 0.5), (booster, 0.5)], list("abcdef"), ["id"], 6).toPandas().sort_values("id")
+    assert np.allclose(out.margin, booster.margin(x[:50]))
+    assert np.allclose(out.base_value + out.top_factors.map(lambda fs: sum(f["contribution"] for f in fs)), out.margin)
 
-    from revspark.operators.trees import margin, path_contributions, tree_tables
 
-    feats = churn.assemble(churn.churn_features(warehouse.int_customer_metrics_job(spark, odd)))
-    model = GBTClassifier(maxIter=6, maxDepth=4, seed=1, weightCol="weight").fit(feats)
-    path = tempfile.mkdtemp(prefix="revspark-gbt-")
-    model.write().overwrite().save(path)
-    trees = tree_tables(spark, path)
-    rows = margin(model, feats, "features", "m").select(vector_to_array("features").alias("x"), "m").toPandas()
-    x = np.vstack(rows.x.to_numpy())
-    contrib, base = path_contributions(x, trees, x.shape[1])
-    assert np.allclose(base + contrib.sum(axis=1), rows.m.to_numpy(), atol=1e-9)
+def test_average_precision_takes_equal_scores_together():
+    assert trees.average_precision(np.array([1, 0, 1, 0]), np.array([0.9, 0.5, 0.5, 0.1])) == 0.5 + 0.5 * 2 / 3
+    assert trees.average_precision(np.array([0, 0]), np.array([0.1, 0.2])) == 0.0
 
 
 def test_model_build_writes_every_model_and_reruns_identically(spark):

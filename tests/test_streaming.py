@@ -178,10 +178,9 @@ def test_stream_scoring_equals_batch_scoring(spark):
     path = tempfile.mkdtemp(prefix="revspark-fraud-model-")
     data, _, codes = fraud_model.prepared(read_table(spark, base, "card_txns"))
     codes.write.parquet(f"{path}/category_codes")
-    small = {"maxIter": 3, "maxDepth": 3, "stepSize": 0.3}
+    small = {"trees": 3, "depth": 3, "rate": 0.3}
     rows = data.where(F.col("split") != "test")
-    fraud_model._fit(rows, small, False).write().save(f"{path}/model_a")
-    fraud_model._fit(rows, dict(small, maxDepth=2), False).write().save(f"{path}/model_b")
+    fraud_model.fit_models(rows, [small, dict(small, depth=2)]).write.parquet(f"{path}/models")
     spark.createDataFrame([(json.dumps({"weight": 0.4}),)], "params string").write.json(f"{path}/best_params")
     model = fraud_model.FraudEnsemble(spark, path)
 
