@@ -127,33 +127,28 @@ class Codec:
         raise ValueError(f"the vocabulary has no token for the end of {prefix!r}")
 
     def _encode_words(self, words: set[str]) -> None:
-        """Encode new words by a depth-first walk over their trie."""
-        root: dict = {}
-        for word in words:
-            node = root
-            for byte in word.encode():
-                node = node.setdefault(self.letters[byte], {})
-            node[""] = word
-        lengths = self.lengths
-        stack, prefix, lasts = [iter(root.items())], "", [-1]
-        while stack:
-            letter, below = next(stack[-1], (None, None))
-            if letter is None:
-                stack.pop()
-                prefix = prefix[:-1]
-                lasts.pop()
-            elif letter:
-                prefix += letter
-                # only words that go on need the state of this prefix without the mark of a word's end
-                lasts.append(self._last_token(prefix, "", lasts) if len(below) > ("" in below) else -1)
-                stack.append(iter(below.items()))
-            else:
-                ids, at, token = [], len(prefix), self._last_token(prefix, self.end, lasts)
-                while at:
-                    ids.append(token)
-                    at -= lengths[token]
-                    token = lasts[at]
-                self.pieces[below] = self._remember(ids[::-1])
+        """Encode new words by a depth-first walk over their trie.
+
+        The trie is held as the sorted words: each leaves the path of the word before it where the two stop being alike, and
+        the last tokens of the prefixes up to there are kept.
+        """
+        lengths, path, lasts = self.lengths, "", [-1]
+        for letters, word in sorted((word.encode().decode("latin-1").translate(self.letters), word) for word in words):
+            shared = 0
+            for old, new in zip(path, letters):
+                if old != new:
+                    break
+                shared += 1
+            del lasts[shared + 1 :]
+            for size in range(len(lasts), len(letters)):
+                lasts.append(self._last_token(letters[:size], "", lasts))
+            path = letters
+            ids, at, token = [], len(letters), self._last_token(letters, self.end, lasts)
+            while at:
+                ids.append(token)
+                at -= lengths[token]
+                token = lasts[at]
+            self.pieces[word] = self._remember(ids[::-1])
 
     @cached_property
     def lengths(self) -> list[int]:
