@@ -1,8 +1,7 @@
-"""Writers: materialised models, JSON reports, CSV exports and append-only history tables."""
+"""Writers: materialised models, CSV exports and append-only history tables."""
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,13 +32,6 @@ def materialize(df: DataFrame, table: str, path: str) -> tuple[DataFrame, int]:
     return spark.read.parquet(path), n
 
 
-def write_json_row(spark: SparkSession, record: dict, path: str) -> DataFrame:
-    """Write one record as a single JSON file folder (metrics, best parameters)."""
-    df = spark.createDataFrame([tuple(record.values())], list(record.keys()))
-    df.coalesce(1).write.mode("overwrite").json(path)
-    return df
-
-
 def write_csv_and_parquet(df: DataFrame, path: str) -> None:
     """Dual export of a table: CSV with header for spreadsheets, Parquet for engines."""
     df.write.mode("overwrite").option("header", True).csv(f"{path}/csv")
@@ -51,10 +43,6 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def dumps(record: dict) -> str:
-    return json.dumps(record, default=str, sort_keys=True)
-
-
 def shared_path(spark: SparkSession, name: str) -> str:
     """A stable folder for tables that outlive one run (histories, fitted models).
 
