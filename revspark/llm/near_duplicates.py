@@ -11,8 +11,12 @@ of 1,536. Two documents at the similarity bound miss each other with a chance of
 Documents with equal shingle sets are collapsed first, so only different texts are ever compared. Within a table each
 text is compared with one leader; leaders change over the rounds, and only tables whose texts are not yet in one
 component take part again. Texts that are still apart after these rounds are then compared pair by pair in
-``STRICT_TABLES`` stricter tables, whose keys combine three half keys, so that texts which merely share a passage rarely meet. Every
-link is confirmed on the full shingle sets.
+``STRICT_TABLES`` stricter tables, whose keys combine three half keys, so that texts which merely share a passage rarely meet.
+
+Large groups of texts that are alike, but less than the bound, still meet there. Each text therefore carries a parity sketch: every
+shingle flips one of ``PARITY_BITS`` bits. The bits in which two sketches differ are never more than the shingles that only
+one of the texts has, so the join leaves out pairs that differ in too many bits and loses no link. Every link is confirmed on the
+full shingle sets.
 """
 
 from __future__ import annotations
@@ -39,7 +43,10 @@ MIN_PERCENT = 75
 LEADER_ROUNDS = 3
 #: Tables of nine min-hashes a key for the last comparison.
 STRICT_TABLES = 128
+#: Bits of a parity sketch, held in 64-bit words.
+PARITY_BITS = 512
 
+_SKETCH = "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>, parity array<long>"
 _FACTORS = mix(np.arange(1, 2 * HALVES * HALF_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -52,6 +59,12 @@ def _half_keys(values: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _parity(values: np.ndarray) -> np.ndarray:
+    """The parity sketch of one shingle set."""
+    flips = np.bincount((mix(values) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         sets = shingle_sets(batch.column("text"))
@@ -64,8 +77,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(digests, pa.binary()),
                 pa.array([None if k is None else k[:HALVES] for k in keys], pa.list_(pa.int64())),
                 pa.array([None if k is None else k[HALVES:] for k in keys], pa.list_(pa.int64())),
+                pa.array([_parity(s) for s in sets], pa.list_(pa.int64())),
             ],
-            names=["doc_id", "n_shingles", "digest", "left", "right"],
+            names=["doc_id", "n_shingles", "digest", "left", "right", "parity"],
         )
 
 
@@ -96,7 +110,29 @@ def _strict_keys(texts: DataFrame) -> DataFrame:
     return texts.withColumn("key", F.explode(keys)).drop("left", "right")
 
 
-def _components(texts: DataFrame, tables: DataFrame, half_keys: DataFrame) -> DataFrame:
+def _strict_pairs(apart: DataFrame) -> DataFrame:
+    """Pairs of texts of different components that share a strict key and may be similar enough by size and parity sketch.
+
+    The texts of a table's largest component are only compared with the others, never with each other.
+    """
+    keys = _strict_keys(apart)
+    met = (
+        keys.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+        .agg(F.max_by("component", "n").alias("home"), F.count("*").alias("components")).where("components > 1")
+    )
+    rest = saved(keys.join(met.select("key", "home"), "key"))
+    others = rest.where("component != home").drop("home").toDF("key", *[f"{name}_a" for name in apart.drop("left", "right").columns])
+    differing = sum(
+        (F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity", F.lit(k)))) for k in range(PARITY_BITS // 64)), F.lit(0)
+    )
+    close = (100 - MIN_PERCENT) * (F.col("n_shingles_a") + F.col("n_shingles")) >= (100 + MIN_PERCENT) * differing
+    return (
+        others.join(rest, "key").where("component_a != component and (component = home or doc_id_a < doc_id)").where(close)
+        .selectExpr("doc_id_a a", "doc_id b", "n_shingles_a n_a", "n_shingles n_b", "component_a c_a", "component c_b")
+    )
+
+
+def _components(texts: DataFrame, tables: DataFrame, sketches: DataFrame) -> DataFrame:
     """Components of the texts that share table keys (``key``, ``doc_id``): ``node``, ``component``."""
     spark = tables.sparkSession
     edges = spark.createDataFrame([], "a long, b long")
@@ -117,12 +153,8 @@ def _components(texts: DataFrame, tables: DataFrame, half_keys: DataFrame) -> Da
                 F.col("n_shingles").alias("n_b"), F.col("leader.component").alias("c_a"), F.col("component").alias("c_b"),
             )
         else:
-            apart = labelled.join(open_keys.select("key"), "key").select("doc_id", "n_shingles", "component").distinct()
-            keys = saved(_strict_keys(apart.join(half_keys, "doc_id")).select("key", "doc_id", "n_shingles", "component"))
-            met = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            rest = keys.join(met.select("key"), "key")
-            names = {"doc_id": "b", "n_shingles": "n_b", "component": "c_b"}
-            pairs = rest.toDF("key", "a", "n_a", "c_a").join(rest.withColumnsRenamed(names), "key").where("a < b")
+            apart = labelled.join(open_keys.select("key"), "key").select("doc_id", "component").distinct()
+            pairs = _strict_pairs(saved(apart.join(sketches, "doc_id")))
         pairs = pairs.where(f"c_a != c_b and 100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)")
         pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
@@ -144,13 +176,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     empty result.
     """
     docs = docs.select("doc_id", "text")
-    sketches = saved(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>"))
+    sketches = saved(docs.mapInArrow(_sketch, _SKETCH))
     texts_of = sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("representative"), F.count("*").alias("copies")
     )
     different = (
         sketches.join(texts_of.select(F.col("digest"), F.col("representative").alias("doc_id")), ["digest", "doc_id"])
-        .select("doc_id", "n_shingles", "left", "right")
+        .select("doc_id", "n_shingles", "left", "right", "parity")
     )
     halves = different.select("doc_id", "n_shingles", "right", F.explode("left").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
@@ -159,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     used = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     tables = saved(keys.join(used, "key"))
     texts = saved(docs.join(tables.select("doc_id").distinct(), "doc_id"))
-    labels = _components(texts, tables, different.select("doc_id", "left", "right"))
+    labels = _components(texts, tables, different)
     grouped = texts_of.join(labels, F.col("representative") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "representative").alias("group_id")
     )
