@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revspark.operators.running import running_totals
@@ -136,6 +136,42 @@ def drift_check_run(spark: SparkSession, table: DataFrame, scored: DataFrame, hi
     return history.orderBy(F.col("checked_at").desc()).limit(1)
 
 
+def _with_verdict(checks: DataFrame) -> DataFrame:
+    """Logged checks with their number of columns, drifted share and verdict; a check without results has not drifted."""
+    drifted = F.size(F.filter(F.coalesce("results", F.array()), lambda r: _score_drifted(r["score"])))
+    n = F.size(F.coalesce("results", F.array()))
+    share = F.when(n > 0, drifted / F.greatest(n, F.lit(1))).otherwise(0.0)
+    return checks.select("*", n.alias("columns_checked"), share.alias("drift_share"), (share >= DATASET_SHARE).alias("drift_detected"))
+
+
+def _score_drifted(score: Column) -> Column:
+    """Whether a column's score counts as drift: infinity does, a missing score or NaN does not."""
+    return F.coalesce((score >= DRIFT_SCORE) & ~F.isnan(score), F.lit(False))
+
+
+def drift_history(checks: DataFrame) -> DataFrame:
+    """Every logged check with its verdict, one row per tested column, newest first. A check without results keeps one row."""
+    rows = _with_verdict(checks).select("*", F.explode_outer("results").alias("_r"))
+    return rows.select(
+        "check_id", "checked_at", "drift_detected", "drift_share", "n_reference", "n_current", "columns_checked",
+        F.col("_r.column").alias("column"), F.col("_r.method").alias("method"), F.col("_r.score").alias("score"),
+        F.when(F.col("columns_checked") > 0, _score_drifted(F.col("_r.score"))).alias("drifted"),
+    ).orderBy(F.desc("checked_at"), F.desc("check_id"), "column")
+
+
+def drift_status(checks: DataFrame, scored: DataFrame, model_version: str = "fraud-ens-v1") -> DataFrame:
+    """One row: the latest logged check, the number of checks and the live model's score statistics. Runs no new check."""
+    shown = ["check_id", "checked_at", "drift_detected", "drift_share", "n_reference", "n_current", "columns_checked"]
+    latest = F.max_by(F.struct(*shown), F.struct("checked_at", "check_id"))
+    status = _with_verdict(checks).agg(F.count("*").alias("check_count"), latest.alias("_latest"))
+    live = score_monitoring.score_stats(scored.where(F.col("model_version") == model_version))
+    return status.join(live, how="left").select(
+        "check_count", *[F.col(f"_latest.{name}").alias(name) for name in shown],
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("score_count"), F.col("mean").alias("score_mean"),
+        F.col("p95").alias("score_p95"), F.coalesce("fraud_rate", F.lit(0.0)).alias("fraud_rate"),
+    )
+
+
 # ------------------------------------------------------------------------------------------- jobs
 
 
@@ -156,3 +192,11 @@ def drift_check_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, _table(spark, base_dir), score_monitoring.scored_job_input(spark, base_dir),
         shared_path(spark, "drift-history"),
     )
+
+
+def drift_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drift_history(read_table(spark, base_dir, "drift_checks"))
+
+
+def drift_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drift_status(read_table(spark, base_dir, "drift_checks"), score_monitoring.scored_job_input(spark, base_dir))

@@ -183,8 +183,8 @@ def fraud_feature_table(card: DataFrame, hot_rows: int = 10_000) -> DataFrame:
     return full.select(*card.columns, *DERIVED, *VELOCITY_NAMES, *BEHAVIOURAL, *NETWORK)
 
 
-def feature_vector(table: DataFrame, codes: DataFrame) -> DataFrame:
-    """transaction_id, is_fraud and the 40-float model input (booleans 1/0, nulls 0, no rescaling)."""
+def feature_vector(table: DataFrame, codes: DataFrame, keep: tuple[str, ...] = ("transaction_id", "is_fraud")) -> DataFrame:
+    """The columns in ``keep`` and the 40-float model input (booleans 1/0, nulls 0, no rescaling)."""
     enc = apply_category_codes(table, codes)
     vals = []
     for f in VECTOR_FEATURES:
@@ -192,7 +192,7 @@ def feature_vector(table: DataFrame, codes: DataFrame) -> DataFrame:
         if f == "is_online":
             c = c.cast("int")
         vals.append(F.coalesce(c.cast("float"), F.lit(0.0).cast("float")))
-    return enc.select("transaction_id", "is_fraud", F.array(*vals).alias("features"))
+    return enc.select(*keep, F.array(*vals).alias("features"))
 
 
 # ---------------------------------------------------------------------------- scoring requests

@@ -38,6 +38,8 @@ DEPENDS: dict[str, list[str]] = {
     "month12_retention": ["mart_cohort_analysis"],
     "cohort_kpis": ["retention_curve", "mart_cohort_analysis"],
     "executive_kpis": ["mart_revenue_summary"],
+    "net_revenue_retention": ["stg_subscriptions"],
+    "drift_status": ["drift_history", "score_stats"],
     "mrr_trend_24m": ["mart_revenue_summary"],
     "latest_waterfall": ["mart_revenue_summary"],
     "plan_mix": ["mart_revenue_summary"],

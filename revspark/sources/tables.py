@@ -59,6 +59,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "score_log": _schema(
         ("transaction_id", S), ("model_version", S), ("scored_at", TS), ("fraud_score", D), ("latency_ms", D),
     ),
+    "drift_checks": _schema(
+        ("check_id", S), ("checked_at", TS), ("n_reference", L), ("n_current", L),
+        ("results", T.ArrayType(_schema(("column", S), ("method", S), ("score", D)))),
+    ),
     "score_requests": _schema(
         ("transaction_id", S), ("user_id", S), ("merchant_id", S), ("merchant_category", S),
         ("merchant_country", S), ("amount", D), ("timestamp", S), ("is_online", B),
