@@ -84,7 +84,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs of texts whose full shingle sets are similar enough."""
+    """The components joined by pairs of texts whose full shingle sets are similar enough."""
     for batch in chunks(batches, "text_b"):
         leaders = batch.column("text_a").dictionary_encode()
         leader_sets = shingle_sets(leaders.dictionary)
@@ -92,14 +92,22 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for code, other in zip(leaders.indices.to_pylist(), shingle_sets(batch.column("text_b"))):
             shared = len(np.intersect1d(leader_sets[code], other, assume_unique=True))
             keep.append(100 * shared >= MIN_PERCENT * (len(leader_sets[code]) + len(other) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["c_a", "c_b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components: ``c_a`` and ``c_b`` of the confirmed pairs of texts."""
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    both = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_confirm, "a long, b long")
+    both = pairs.join(right, "b").join(left, "a").select("c_a", "c_b", "text_a", "text_b")
+    return both.mapInArrow(_confirm, "c_a long, c_b long").distinct()
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after the components that ``links`` connects have become one; texts without a label are their own component."""
+    joined = saved(connected_components(links)).toDF("old", "new")
+    nodes = labels.union(joined.select("old", "old")).distinct()
+    return saved(nodes.join(joined, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component")))
 
 
 def _strict_keys(texts: DataFrame) -> DataFrame:
@@ -135,8 +143,7 @@ def _strict_pairs(apart: DataFrame) -> DataFrame:
 def _components(texts: DataFrame, tables: DataFrame, sketches: DataFrame) -> DataFrame:
     """Components of the texts that share table keys (``key``, ``doc_id``): ``node``, ``component``."""
     spark = tables.sparkSession
-    edges = spark.createDataFrame([], "a long, b long")
-    tested = edges
+    tested = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "node long, component long")
     for step in range(LEADER_ROUNDS + 1):
         labelled = (
@@ -156,14 +163,15 @@ def _components(texts: DataFrame, tables: DataFrame, sketches: DataFrame) -> Dat
             apart = labelled.join(open_keys.select("key"), "key").select("doc_id", "component").distinct()
             pairs = _strict_pairs(saved(apart.join(sketches, "doc_id")))
         pairs = pairs.where(f"c_a != c_b and 100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)")
-        pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
+        ends = F.array_sort(F.array(F.struct(F.col("a").alias("doc"), F.col("c_a").alias("c")), F.struct(F.col("b").alias("doc"), F.col("c_b").alias("c"))))
+        pairs = pairs.select(ends.alias("ends")).distinct().selectExpr("ends[0].doc a", "ends[1].doc b", "ends[0].c c_a", "ends[1].c c_b")
+        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"))
         if pairs.isEmpty():
             if step >= LEADER_ROUNDS:
                 break
             continue
-        tested = tested.union(pairs)
-        edges = saved(edges.union(_links(pairs, texts)))
-        labels = connected_components(edges)
+        tested = tested.union(pairs.select("a", "b"))
+        labels = _merged(labels, _links(pairs, texts))
     return labels
 
 
