@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
@@ -54,6 +55,10 @@ class Codec:
         if any(c.isspace() for token in self.special for c in token):
             raise ValueError("special tokens with white space are not supported")
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        #: Whether a run of plain letters always is one word, in lower case.
+        letters = string.ascii_letters
+        self.plain = self.normalizer.normalize_str(letters) == letters.lower() and self.pattern.findall(letters.lower()) == [letters.lower()]
+        self.plain = self.plain and not any(token.isalpha() for token in self.special)
         self.end = model["end_of_word_suffix"] or ""
         self.letters = _byte_letters()
         vocab: dict[str, int] = model["vocab"]
@@ -159,6 +164,9 @@ class Codec:
         """Encode new runs of text between spaces. A run is one or more words, or holds strings of special tokens."""
         split: dict[str, list[str]] = {}
         for run in runs:
+            if self.plain and run.isascii() and run.isalpha():
+                split[run] = [run.lower()]
+                continue
             parts = self.special_pattern.split(run) if self.special_pattern else [run]
             split[run] = [
                 w for k, part in enumerate(parts)
