@@ -35,6 +35,10 @@ PLACES = LENGTH - ANCHOR + 1
 #: Segments ordered at a time inside a task; those around one anchor stay together.
 RUN_SEGMENTS = 200_000
 
+#: The most common shared anchors, of which each is looked up in ``PARTS`` parts; any other has a smaller share of the rows.
+COMMON_ANCHORS = 1000
+PARTS = 64
+
 _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = "anchor long, doc_id long, version int, start int, before int, segment binary, end int"
 
@@ -189,8 +193,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.hash("text").alias("version")).where("doc_id is not null and text is not null")
     anchors = docs.select("doc_id", "text").mapInArrow(_anchors, "anchor long, doc_id long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    by_doc = saved(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
+    counts = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+    shared = saved(counts.where("low < high").select("anchor", "n"))
+    common = F.broadcast(shared.orderBy(F.desc("n"), "anchor").limit(COMMON_ANCHORS).select("anchor", F.lit(True).alias("common")))
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(0)
+    parts = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    found = anchors.join(common, "anchor", "left").select("anchor", "doc_id", part.cast("int").alias("part")).join(
+        shared.join(common, "anchor", "left").select("anchor", F.explode(parts).alias("part")), ["anchor", "part"]
+    )
+    by_doc = saved(found.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     cut = saved(docs.join(by_doc, "doc_id").select("doc_id", "text", "version", "anchors").mapInArrow(_cut, _SEGMENT))
     at_once = cut.where("segment is null").select("doc_id", "version", "start", "end")
     compared = (
