@@ -10,8 +10,8 @@ of 1,536. Two documents at the similarity bound miss each other with a chance of
 
 Documents with equal shingle sets are collapsed first, so only different texts are ever compared. Within a table each
 text is compared with one leader; leaders change over the rounds, and only tables whose texts are not yet in one
-component take part again. Texts that are still apart after these rounds are then compared pair by pair in
-``STRICT_TABLES`` stricter tables, whose keys combine three half keys, so that texts which merely share a passage rarely meet.
+component take part again. Texts that are still apart after these rounds are then compared pair by pair in the same
+tables, so every pair that shares a table is compared or already linked, and the chance above holds for each pair.
 
 Large groups of texts that are alike, but less than the bound, still meet there. Each text therefore carries a parity sketch: every
 shingle flips one of ``PARITY_BITS`` bits. The bits in which two sketches differ are never more than the shingles that only
@@ -22,7 +22,6 @@ full shingle sets.
 from __future__ import annotations
 
 import hashlib
-import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,8 +40,6 @@ HALF_ROWS = 3
 MIN_PERCENT = 75
 #: Rounds in which each table compares its texts with one leader before the rest is compared pair by pair.
 LEADER_ROUNDS = 3
-#: Tables of nine min-hashes a key for the last comparison.
-STRICT_TABLES = 128
 #: Bits of a parity sketch, held in 64-bit words.
 PARITY_BITS = 512
 
@@ -110,26 +107,17 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return saved(nodes.join(joined, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component")))
 
 
-def _strict_keys(texts: DataFrame) -> DataFrame:
-    """Each text's keys in the strict tables, from its half keys."""
-    choose = random.Random(1)
-    halves = [F.get("left", F.lit(k)) for k in range(HALVES)] + [F.get("right", F.lit(k)) for k in range(HALVES)]
-    keys = F.array(*[F.xxhash64(F.lit(table), *choose.sample(halves, 3)) for table in range(STRICT_TABLES)])
-    return texts.withColumn("key", F.explode(keys)).drop("left", "right")
-
-
-def _strict_pairs(apart: DataFrame) -> DataFrame:
-    """Pairs of texts of different components that share a strict key and may be similar enough by size and parity sketch.
+def _close_pairs(labelled: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of texts of different components that share a table and may be similar enough by size and parity sketch.
 
     The texts of a table's largest component are only compared with the others, never with each other.
     """
-    keys = _strict_keys(apart)
     met = (
-        keys.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+        labelled.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
         .agg(F.max_by("component", "n").alias("home"), F.count("*").alias("components")).where("components > 1")
     )
-    rest = saved(keys.join(met.select("key", "home"), "key"))
-    others = rest.where("component != home").drop("home").toDF("key", *[f"{name}_a" for name in apart.drop("left", "right").columns])
+    rest = saved(labelled.join(met.select("key", "home"), "key").join(sketches.select("doc_id", "parity"), "doc_id"))
+    others = rest.where("component != home").select("key", *[F.col(name).alias(f"{name}_a") for name in ("doc_id", "n_shingles", "component", "parity")])
     differing = sum(
         (F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity", F.lit(k)))) for k in range(PARITY_BITS // 64)), F.lit(0)
     )
@@ -150,18 +138,17 @@ def _components(texts: DataFrame, tables: DataFrame, sketches: DataFrame) -> Dat
             tables.join(labels, F.col("doc_id") == F.col("node"), "left")
             .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
         )
-        open_keys = labelled.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("doc_id", "component", "n_shingles"), F.xxhash64("component", F.lit(step)) if step else F.col("doc_id")).alias("leader"),
-        ).where("low < high")
         if step < LEADER_ROUNDS:
+            open_keys = labelled.groupBy("key").agg(
+                F.min("component").alias("low"), F.max("component").alias("high"),
+                F.min_by(F.struct("doc_id", "component", "n_shingles"), F.xxhash64("component", F.lit(step)) if step else F.col("doc_id")).alias("leader"),
+            ).where("low < high")
             pairs = labelled.join(open_keys.select("key", "leader"), "key").select(
                 F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("leader.n_shingles").alias("n_a"),
                 F.col("n_shingles").alias("n_b"), F.col("leader.component").alias("c_a"), F.col("component").alias("c_b"),
             )
         else:
-            apart = labelled.join(open_keys.select("key"), "key").select("doc_id", "component").distinct()
-            pairs = _strict_pairs(saved(apart.join(sketches, "doc_id")))
+            pairs = _close_pairs(labelled, sketches)
         pairs = pairs.where(f"c_a != c_b and 100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)")
         ends = F.array_sort(F.array(F.struct(F.col("a").alias("doc"), F.col("c_a").alias("c")), F.struct(F.col("b").alias("doc"), F.col("c_b").alias("c"))))
         pairs = pairs.select(ends.alias("ends")).distinct().selectExpr("ends[0].doc a", "ends[1].doc b", "ends[0].c c_a", "ends[1].c c_b")
