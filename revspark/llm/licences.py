@@ -1,8 +1,9 @@
 """Licence scans: documents whose entire text is a known licence.
 
-Texts are brought to a canonical form: lower case, without copyright lines, with one spelling for words that licences spell in
+Texts are brought to a canonical form: lower case, without title and copyright lines, with one spelling for words that licences spell in
 several ways, and without punctuation or extra white space. Equal canonical texts have equal SHA-256 digests, so a scan
-is one hash per document and a join with the digests of the known licences.
+is one hash per document and a join with the digests of the known licences. Licences that end with advice on how to apply them are
+also known without it.
 """
 
 from __future__ import annotations
@@ -26,25 +27,35 @@ EQUIVALENT_SPELLINGS = {
     "https": "http",
     "initialise": "initialize",
     "judgement": "judgment",
-    "licence": "license",
-    "licenced": "licensed",
     "merchantibility": "merchantability",
     "non infringement": "noninfringement",
     "organisation": "organization",
     "per cent": "percent",
     "sub license": "sublicense",
-    "sub licence": "sublicense",
-    "sublicence": "sublicense",
     "whilst": "while",
 }
 
+#: A heading with the licence's name, and lines with its version or address, before an empty line.
+_TITLE = r"(?i)\A\s*[^\n]{0,60}\b(?:licen[cs]e|legal code)\b[^\n]{0,20}\n(?:\s*(?:version|https?:|cc0|[=-])[^\n]*\n)*(?=[^\S\n]*\n)"
+#: Words that follow "copyright" inside the sentences of licences, where a line may begin with it.
+_IN_SENTENCES = (
+    "also and are disclaimer doctrines holders? if in interests? is laws? licen[cs]es? like line notices? of on or owners? ownership patent permission "
+    "resulting statements? the those treaty"
+).replace(" ", "|")
+_COPYRIGHT = (
+    r"(?m)^[^\w\n]*(?:(?:copyright|©|\(c\))\s*(?:©|\(c\)|:|<|\[|\d).*"
+    rf"|(?:copyright|©|\(c\))[^\S\n]+(?!(?:{_IN_SENTENCES})\b)\p{{L}}.*)$"
+)
+_ADVICE = r"(?s)END OF TERMS AND CONDITIONS.*"
+
 
 def canonical(text: Column) -> Column:
     """The canonical form of a licence text; null stays null."""
-    plain = F.lower(text)
-    plain = F.regexp_replace(plain, r"(?m)^[^\w\n]*(?:copyright|©|\(c\))\s*(?:©|\(c\)|:|<|\[|\d).*$", " ")
+    plain = F.lower(F.regexp_replace(text, _TITLE, ""))
+    plain = F.regexp_replace(plain, _COPYRIGHT, " ")
     plain = F.regexp_replace(plain, r"(?m)^\W*all rights reserved\W*$", " ")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+    plain = F.replace(plain, F.lit("licence"), F.lit("license"))  # also inside "licences" and "sublicenced"
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {spelling} "), F.lit(f" {usual} "))
     return F.trim(plain)
@@ -53,7 +64,7 @@ def canonical(text: Column) -> Column:
 def known_licences(spark: SparkSession) -> DataFrame:
     """The licence texts that come with the library: ``licence`` (its usual short name) and ``text``."""
     folder = files("revspark.llm") / "licence_texts"
-    rows = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")]
+    rows = [(f.name.removesuffix(".txt").split(" (")[0], f.read_text(encoding="utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")]
     return spark.createDataFrame(rows, "licence string, text string")
 
 
@@ -65,8 +76,9 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     has no licence. Every row gives one row; an empty table gives an empty result.
     """
     digest = F.sha2(canonical(F.col("text")), 256)
+    forms = F.array("text", F.regexp_replace("text", _ADVICE, "END OF TERMS AND CONDITIONS"), F.regexp_replace("text", _ADVICE, ""))
     known = (
-        licences.where(canonical(F.col("text")) != "").groupBy(digest.alias("canonical_sha256")).agg(F.min("licence").alias("licence"))
+        licences.select("licence", F.explode(forms).alias("text")).where(canonical(F.col("text")) != "").groupBy(digest.alias("canonical_sha256")).agg(F.min("licence").alias("licence"))
     )
     return (
         docs.select("doc_id", digest.alias("canonical_sha256")).join(known, "canonical_sha256", "left")
