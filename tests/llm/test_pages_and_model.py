@@ -17,6 +17,11 @@ def test_main_text(spark):
     assert found == {1: "A title & more\n\nFirst line goes on here, with words.\n\nSecond part of the text is longer.", 2: "", 3: ""}
 
 
+def test_text_after_empty_icons_stays():
+    page = "<p>One</p><svg class='i' /><p>Two</p><math/><p>Three</p><svg><text>drawn</text></svg><p>Four</p>"
+    assert [text for text, *_ in html_text.blocks(page)] == ["One", "Two", "Three", "Four"]
+
+
 def test_labeller_on_unseen_layouts():
     right = total = 0
     for page, flags in html_text.page_layouts(77):
