@@ -1,6 +1,8 @@
 """Page operators and the language model on rows built here."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from revspark.llm import html_text, language_model, url_rules
 from revspark.llm.components import connected_components
@@ -60,3 +62,17 @@ def test_word_order_matters_to_the_model(spark):
     found = language_model.score_documents(spark.createDataFrame([(1, ordered), (2, mixed), (3, None)], "doc_id long, text string"), model)
     scores = {r.doc_id: (r.log_likelihood, r.mean_log_likelihood) for r in found.collect()}
     assert scores[1][1] > scores[2][1] + 0.5 and scores[3] == (0.0, None)
+
+
+@pytest.mark.parametrize("common", [0, 1 << 16])
+def test_rare_words_score_lower_than_frequent_ones_of_their_bucket(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+    names = [f"w{k}" for k in range(20_000)]
+    buckets = language_model.numbered_words(pa.array(names))[0][2::3]
+    frequent, rare = (names[k] for k in np.flatnonzero(buckets[:20_000] == buckets[0])[:2])
+    table = spark.createDataFrame([(k, f"{frequent} " * 99 + (rare if k == 0 else frequent)) for k in range(5)], "doc_id long, text string")
+    model = language_model.train_model(table)
+    found = language_model.score_documents(spark.createDataFrame([(1, frequent), (2, rare), (2, rare)], "doc_id long, text string"), model)
+    scores = sorted((r.doc_id, r.log_likelihood) for r in found.collect())
+    assert len(scores) == 3 and scores[1] == scores[2]
+    assert scores[0][1] - scores[1][1] == pytest.approx(np.log(499))
