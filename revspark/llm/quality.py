@@ -1,9 +1,10 @@
 """Quality rules: per-text measures and lines that many documents of one host share.
 
-Lines are normalised (lower case, runs of white space as one space, trimmed) and hashed. A line is site
-furniture, and removed, if at least ``MIN_DOCUMENTS`` different documents of its host carry it and these documents fall
-into at least ``MIN_LENGTH_CLASSES`` classes of length, each a third longer than the one before. The second condition
-tells furniture from the lines of a copied article: its copies all have about the same length. A document is rejected
+Lines are normalised (lower case, runs of white space as one space, trimmed) and hashed. A line is
+shared if at least ``MIN_DOCUMENTS`` documents and ``MIN_PERCENT_OF_HOST`` % of the documents of its host carry it. What else these
+documents say tells site furniture, which is removed, from the lines of a copied article: around furniture at least
+``MIN_DOCUMENTS`` different texts remain when all shared lines are left out, and they make up at least ``MIN_OWN_PERCENT`` % of the
+words. Copies of an article have nothing else, or only a few changed lines. A document is rejected
 when furniture was most of it: when fewer than ``MIN_LEFT_PERCENT`` % of its words are left.
 
 Everything runs in Spark's own functions. Per line only a hash and a word count leave the row, counts are combined
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from revspark.llm.tables import read_text_table, saved
 
 MIN_DOCUMENTS = 20
-MIN_LENGTH_CLASSES = 5
+MIN_PERCENT_OF_HOST = 1
+MIN_OWN_PERCENT = 15
 MIN_LEFT_PERCENT = 30
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -94,6 +96,34 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
+def _words_without(hashes: str) -> Column:
+    """Words of the lines whose hash is not in the column ``hashes``."""
+    lines = F.filter("lines", lambda line: ~F.array_contains(hashes, line["hash"]))
+    return F.aggregate(lines, F.lit(0), lambda total, line: total + line["words"]).cast("long")
+
+
+def _furniture(rows: DataFrame) -> DataFrame:
+    """The furniture lines of every document: ``row``, ``hash``."""
+    by_hash = F.array_distinct(F.col("lines.hash"))
+    occurrences = rows.select("row", "host", F.explode(by_hash).alias("hash"))
+    hosts = rows.groupBy("host").agg(F.count("*").alias("n_host"))
+    shared = (
+        occurrences.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS)
+        .join(hosts, "host").where(100 * F.col("n") >= MIN_PERCENT_OF_HOST * F.col("n_host")).select("host", "hash")
+    )
+    carried = occurrences.join(saved(shared), ["host", "hash"]).groupBy("row").agg(F.collect_list("hash").alias("shared"))
+    rest = F.xxhash64(F.sort_array(F.array_except(by_hash, "shared")))
+    carriers = saved(
+        rows.join(carried, "row").select("row", "host", "n_words", _words_without("shared").alias("own"), rest.alias("rest"), F.explode("shared").alias("hash"))
+    )
+    furniture = (
+        carriers.groupBy("host", "hash", "rest").agg(F.sum("own").alias("own"), F.sum("n_words").alias("n_words"))
+        .groupBy("host", "hash").agg(F.count("*").alias("rests"), F.sum("own").alias("own"), F.sum("n_words").alias("n_words"))
+        .where((F.col("rests") >= MIN_DOCUMENTS) & (100 * F.col("own") >= MIN_OWN_PERCENT * F.col("n_words"))).select("host", "hash")
+    )
+    return carriers.select("row", "host", "hash").join(saved(furniture), ["host", "hash"]).select("row", "hash")
+
+
 def judge_documents(docs: DataFrame, keep: list[str], host: str = "source") -> DataFrame:
     """Measures and verdict of every document, with the columns in ``keep``.
 
@@ -108,19 +138,8 @@ def judge_documents(docs: DataFrame, keep: list[str], host: str = "source") -> D
     rows = saved(rows.select(
         F.monotonically_increasing_id().alias("row"), F.xxhash64(F.col(host)).alias("host"), "lines", *_MEASURES, *wanted
     ))
-    length_class = F.floor(F.log(F.greatest("n_words", F.lit(1))) / F.log(F.lit(4 / 3))).cast("int")
-    by_hash = F.array_distinct(F.col("lines.hash"))
-    occurrences = rows.select("row", "host", length_class.alias("length_class"), F.explode(by_hash).alias("hash"))
-    furniture = (
-        occurrences.groupBy("host", "hash")
-        .agg(F.count("*").alias("n"), F.bit_or(F.expr("shiftleft(1L, least(length_class, 62))")).alias("classes"))
-        .where((F.col("n") >= MIN_DOCUMENTS) & (F.bit_count("classes") >= MIN_LENGTH_CLASSES))
-        .select("host", "hash")
-    )
-    removed = occurrences.join(furniture, ["host", "hash"]).groupBy("row").agg(F.collect_list("hash").alias("furniture"))
-    left = F.aggregate(
-        F.filter("lines", lambda line: ~F.array_contains("furniture", line["hash"])), F.lit(0), lambda total, line: total + line["words"]
-    ).cast("long")
+    removed = _furniture(rows).groupBy("row").agg(F.collect_list("hash").alias("furniture"))
+    left = _words_without("furniture")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
         rows.join(removed, "row", "left")
