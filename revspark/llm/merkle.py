@@ -131,7 +131,7 @@ def _placed(nodes: DataFrame, *order: str) -> DataFrame:
 
 
 def _witnessed(nodes: DataFrame, of_sources: bool = False) -> DataFrame:
-    """Add to nodes (``tree``, ``place``, ``size``, ``digest``) the ``witness`` up to the manifest's ``root``, and their ``subroot``."""
+    """Add to nodes (``tree``, ``place``, ``size``, ``digest``) their ``subroot``, the manifest's ``root`` and the ``witness`` up to it."""
     schema = T.StructType([*nodes.schema.fields, T.StructField("witness", T.BinaryType()), T.StructField("top", T.BinaryType())])
     nodes = nodes.withColumn("block", F.floor(F.col("place") / BLOCK)).repartition("tree", "block").drop("block")
     rows = saved(nodes.sortWithinPartitions("tree", "place").mapInArrow(_append_nodes, schema))
@@ -139,18 +139,18 @@ def _witnessed(nodes: DataFrame, of_sources: bool = False) -> DataFrame:
     tops = rows.where("top is not null")
     rows = rows.drop("top").withColumn("block", F.floor(F.col("place") / BLOCK))
     if largest > BLOCK:
-        above = tops.select(
-            "tree", F.floor(F.col("place") / BLOCK).alias("place"), F.ceil(F.col("size") / BLOCK).alias("size"), F.col("top").alias("digest")
-        )
+        size = F.ceil(F.col("size") / BLOCK)
+        above = tops.select("tree", F.floor(F.col("place") / BLOCK).alias("place"), size.alias("size"), F.col("top").alias("digest"))
         above = _witnessed(above, of_sources).withColumnRenamed("place", "block")
     elif of_sources:
         top = tops.first()
         return rows.drop("block").withColumns({"subroot": F.col("digest"), "root": F.lit(top and top["top"]).cast("binary")})
     else:
         sources = _placed(tops.select(F.lit("").alias("tree"), F.col("tree").alias("source_tree"), F.col("top").alias("digest")), "source_tree")
-        above = _witnessed(sources, True).drop("tree", "place").withColumnRenamed("source_tree", "tree").withColumn("block", F.lit(0).cast("long"))
+        above = _witnessed(sources, True).select(F.col("source_tree").alias("tree"), F.lit(0).cast("long").alias("block"), "witness", "subroot", "root")
     above = above.select("tree", "block", F.col("witness").alias("above"), "subroot", "root")
-    return rows.join(above, ["tree", "block"]).withColumn("witness", F.concat("witness", "above")).drop("block", "above")
+    rows = rows.join(above, ["tree", "block"]).withColumn("witness", F.concat("witness", "above")).drop("block", "above")
+    return rows.withColumn("subroot", F.col("digest")) if of_sources else rows
 
 
 def manifest(docs: DataFrame, received: str = "text") -> DataFrame:
@@ -167,7 +167,7 @@ def manifest(docs: DataFrame, received: str = "text") -> DataFrame:
         leaf_digest(fields).alias("digest"),
         leaf_digest([*fields[:-1], F.col(received)]).alias("received_leaf"),
     )
-    return _witnessed(_placed(leaves, "doc_id", "digest")).select(
+    return _witnessed(_placed(saved(leaves), "doc_id", "digest")).select(
         "doc_id", F.col("digest").alias("leaf"), "received_leaf", "witness", "subroot", "root"
     )
 
