@@ -35,7 +35,7 @@ REMEMBERED_WORDS = 500_000
 _loaded: dict[int, Codec] = {}
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     letters = {b: chr(b) for b in printable}
@@ -60,7 +60,7 @@ class Codec:
         self.plain = self.normalizer.normalize_str(letters) == letters.lower() and self.pattern.findall(letters.lower()) == [letters.lower()]
         self.plain = self.plain and not any(token.isalpha() for token in self.special)
         self.end = model["end_of_word_suffix"] or ""
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         vocab: dict[str, int] = model["vocab"]
         names = vocab | self.special
         tokens = [""] * (max(names.values()) + 1)
