@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,13 +31,20 @@ from tokenizers import Tokenizer
 from revspark.llm.bpe import byte_letters
 from revspark.llm.tables import chunks, read_text_table, stored
 
-_loaded: dict[int, TokenizerPair] = {}
+#: Runs of text between spaces that a worker remembers before it starts afresh.
+REMEMBERED_RUNS = 500_000
+
+#: A single space between other characters. No token of either side holds both the space and what stands before it.
+_BORDER = re.compile(r"(?<=\S) (?=\S)")
+
+#: Bytes of text that are aligned at once. A batch's pairs are looked up together.
+BATCH_BYTES = 2 << 20
 
 
 class TokenizerPair:
     """A byte-level BPE tokenizer (side a, given as JSON text) and a sentence-piece model (side b, given as bytes).
 
-    Both write a space before the text, which side b adds by itself.
+    Both write a space before the text, which side b adds by itself. Runs of text between single spaces are encoded once and remembered.
     """
 
     def __init__(self, byte_level: str, pieces: bytes):
@@ -48,6 +57,15 @@ class TokenizerPair:
         names = {number: name for name, number in self.a.get_vocab(with_added_tokens=False).items()}
         self.a_bytes = pa.array([bytes(values[c] for c in names.get(k, "")) for k in range(max(names) + 1)], pa.large_binary())
         self.b_bytes = pa.array([self._piece_bytes(k) for k in range(self.b.get_piece_size())], pa.large_binary())
+        if any(b" " in piece.lstrip(b" ") for piece in self.b_bytes.to_pylist()):
+            raise ValueError("pieces that go on after a space are not supported")
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no remembered runs."""
+        self.runs: dict[str, int] = {}
+        #: For each side the ids of all remembered runs in a row, and where those of each run start.
+        self.known = [(array("i"), array("q", [0])) for _ in range(2)]
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.b.id_to_piece(number)
@@ -60,19 +78,36 @@ class TokenizerPair:
         """Every id in decimal digits, followed by each of the marks that may come after it."""
         return pa.array([f"{k}{mark}" for k in range(max(len(self.a_bytes), len(self.b_bytes))) for mark in (",", "|", ";", "")], pa.large_string())
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [encoding.ids for encoding in self.a.encode_batch([" " + text for text in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        return a, b
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both sides the ids of all texts in a row, and how many belong to each text."""
+        found = [_BORDER.split(text) if text else [] for text in texts]
+        if len(self.runs) > REMEMBERED_RUNS:
+            self.forget()
+        if new := list(set(chain.from_iterable(found)) - self.runs.keys()):
+            self.runs.update(zip(new, range(len(self.runs), len(self.runs) + len(new))))
+            encoded = [e.ids for e in self.a.encode_batch([" " + run for run in new], add_special_tokens=False)], self.b.encode(new, num_threads=1)
+            for (flat, starts), lists in zip(self.known, encoded):
+                for ids in lists:
+                    flat.extend(ids)
+                    starts.append(len(flat))
+        codes = np.fromiter(map(self.runs.__getitem__, chain.from_iterable(found)), np.int64)
+        ends = np.concatenate([[0], np.cumsum([len(runs) for runs in found], dtype=np.int64)])
+        sides = []
+        for flat, starts in self.known:
+            first = np.array(starts)
+            sizes = np.diff(first)[codes]
+            before = np.concatenate([[0], np.cumsum(sizes)])
+            at = np.repeat(first[:-1][codes] - before[:-1], sizes) + np.arange(before[-1])
+            sides.append((np.array(flat, np.int64)[at], np.diff(before[ends])))
+        return sides
 
 
 class Side:
     """The tokens of one side for several texts in a row: ids, text numbers and first bytes, counted over all texts."""
 
-    def __init__(self, tokens: list[list[int]], token_bytes: pa.Array):
-        self.sizes = np.array([len(ids) for ids in tokens], np.int64)
-        self.ids = np.fromiter((i for ids in tokens for i in ids), np.int64, self.sizes.sum())
-        self.text = np.repeat(np.arange(len(tokens)), self.sizes)
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, token_bytes: pa.Array):
+        self.ids, self.sizes = ids, sizes
+        self.text = np.repeat(np.arange(len(sizes)), sizes)
         self.joined = token_bytes.take(pa.array(self.ids))
         self.offsets = np.frombuffer(self.joined.buffers()[1], np.int64, len(self.ids) + 1) if len(self.ids) else np.zeros(1, np.int64)
 
@@ -96,7 +131,7 @@ def token_groups(a: Side, b: Side) -> tuple[np.ndarray, np.ndarray]:
 
 def _merged(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in order, with their numbers of occurrences or sums of weights."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     sums = np.diff(np.append(first, len(keys))) if weights is None else np.add.reduceat(weights[order], first) if len(keys) else weights
@@ -120,10 +155,9 @@ def linked_pairs(a: Side, b: Side, groups: tuple[np.ndarray, np.ndarray], width:
     text_of = a.text[np.concatenate([[True], groups[0][1:] != groups[0][:-1]])]
     pairs = np.repeat(left % span, repeats) * width + right[at] % span
     texts = np.repeat(text_of[left // span], repeats)
-    order = np.lexsort((pairs, texts))
-    pairs, texts, links = pairs[order], texts[order], (np.repeat(left_n, repeats) * right_n[at])[order]
-    first = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (texts[1:] != texts[:-1])]))
-    return texts[first], pairs[first], np.add.reduceat(links, first)
+    most = int(pairs.max()) + 1
+    keys, links = _merged(texts * most + pairs, np.repeat(left_n, repeats) * right_n[at])
+    return keys // most, keys % most, links
 
 
 def written_groups(a: Side, b: Side, groups: tuple[np.ndarray, np.ndarray], written: pa.Array) -> pa.Array:
@@ -157,12 +191,10 @@ def _lists(owner: np.ndarray, n: int, values: np.ndarray, kind: pa.DataType) ->
 def align_texts(pair: TokenizerPair, texts: list[str]) -> dict[str, pa.Array]:
     """Counts, written groups and linked pairs of some texts; the pairs are places in the list of all pairs, held by the first text."""
     encoded = [" " + text if text else "" for text in texts]
-    tokens = [[ids if text else [] for ids, text in zip(side, texts)] for side in pair.encode(texts)]
-    tables = pair.a_bytes, pair.b_bytes
-    sides = [Side(own, table) for own, table in zip(tokens, tables)]
+    sides = [Side(*own, table) for own, table in zip(pair.encode(texts), (pair.a_bytes, pair.b_bytes))]
     right = np.logical_and(*(side.stands_for([text.encode() for text in encoded]) for side in sides))
     if not right.all():
-        sides = [Side([ids if ok else [] for ids, ok in zip(own, right)], table) for own, table in zip(tokens, tables)]
+        sides = [Side(side.ids[right[side.text]], side.sizes * right, table) for side, table in zip(sides, (pair.a_bytes, pair.b_bytes))]
     a, b = sides
     groups = token_groups(a, b)
     n, width = len(texts), len(pair.b_bytes)
@@ -188,15 +220,16 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFram
     that the tokens of either side don't spell out, has no tokens. Every row gives one row, repeated rows and null ids
     included; an empty table gives an empty result. The further columns are for :func:`with_pair_counts`.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
+    # A Python worker keeps a broadcast value between its tasks, and with it the loaded tokenizers and remembered runs.
+    sent = docs.sparkSession.sparkContext.broadcast({"files": (byte_level, pieces)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(sent.value)
-        if key not in _loaded:
-            _loaded[key] = TokenizerPair(*sent.value)
+        held = sent.value
+        if "pair" not in held:
+            held["pair"] = TokenizerPair(*held["files"])
         number = TaskContext.get().partitionId() << 33
-        for batch in chunks(batches, "text"):
-            columns = align_texts(_loaded[key], [text or "" for text in batch.column("text").to_pylist()])
+        for batch in chunks(batches, "text", BATCH_BYTES):
+            columns = align_texts(held["pair"], [text or "" for text in batch.column("text").to_pylist()])
             columns |= {"doc_id": batch.column("doc_id").cast(pa.int64()), "batch": pa.array(np.full(batch.num_rows, number))}
             yield pa.RecordBatch.from_arrays([columns[name] for name in _ALIGNED], names=list(_ALIGNED))
             number += 1
