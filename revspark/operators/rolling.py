@@ -1,27 +1,32 @@
-"""Per-key rolling event-time windows over strictly earlier rows.
+"""Values over each key's recent past: counts, sums, extremes and distinct merchants in rolling event-time windows.
 
-For a row of key u at second t and window w the frame holds u's rows with t - w <= second < t: a native
-``rangeBetween(-w, -1)`` frame over whole seconds, so rows in the same second never see each other and the
-order among ties does not matter. All windows share one partitioning and one sort.
+A row of key u at second t looks back over u's events with t - w <= second < t, for several lengths w. Rows in the same second never see each
+other, so the order among ties does not matter. A row may be an event, a question that is answered, or both.
 
-Hot keys. A window partition is processed by one task, so a key holding a large share of all rows (a fleet
-card) would serialise the job. Keys with more than ``hot_rows`` rows are therefore split into time chunks of
-``chunk_seconds`` (default: one longest window); every row of such a key is also copied, as context only, into
-the chunks whose frames can reach it (ceil(max window / chunk) following chunks, i.e. one). Each task then
-sees at most one chunk plus the longest window of one key - twice the rows of the hot key in total, spread
-over many tasks - and the result is identical to the unsplit computation.
+Rows are shuffled once and sorted by key and second. A task then answers all questions of many keys at once with numpy, in time that grows with
+the number of rows and not with what the windows hold:
 
-Counts and sums are differences of growing frames (O(1) per row); only maxima and distinct merchants use
-sliding frames, whose cost per row grows with the rows inside the frame.
+* a window is a run of events whose ends are found by binary search; counts and sums are differences of running sums. Amounts are whole
+  millionths, so these differences are exact;
+* the highest amount comes from the maxima of two overlapping runs of 2^k events each;
+* a merchant counts from the second after a visit until its next visit or until the visit leaves the window, whichever comes first. Their number is
+  the number of visits so far less the number of such ends so far.
+
+Hot keys. Keys with more than ``hot_rows`` rows are split into time chunks of ``chunk_seconds`` (default: one longest window); every
+event of such a key is also copied, as context only, into the chunks whose windows can reach it. Each task then holds at most one chunk plus the
+longest window of one key, and the result is identical to the unsplit computation.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Window lengths of the card velocity features, in seconds.
 WINDOWS = {"1h": 3600, "6h": 21600, "24h": 86400, "7d": 604800}
@@ -54,60 +59,6 @@ def with_time_chunks(
     )
 
 
-def velocity_columns(
-    key: str, sec_col: str, amount: str, online: str, merchant: str, windows: dict[str, int] = WINDOWS,
-    partition: Sequence[str] = ("_chunk",),
-) -> list[Column]:
-    """The 18 card velocity features as window expressions (an empty window gives null; callers map it to 0).
-
-    Counts, sums, sums of squares and online counts over [t - w, t) are differences of two growing frames
-    (all earlier seconds minus the seconds before t - w); Spark evaluates growing frames incrementally, so
-    these cost O(1) per row whatever the window holds. Only the maxima and the distinct-merchant counts use
-    sliding frames.
-    """
-    order = Window.partitionBy(key, *partition).orderBy(sec_col)
-
-    def upto(off):
-        return order.rangeBetween(Window.unboundedPreceding, off)
-
-    def frame(w):
-        return order.rangeBetween(-w, -1)
-
-    amt = F.col(amount)
-    # Exact prefix sums: amounts as DECIMAL(18,6), squares as DECIMAL(37,12); the difference of two prefix
-    # sums is then exactly the window's sum, with no cancellation however long the history.
-    dec = amt.cast("decimal(18,6)")
-    on = F.when(F.col(online), 1).otherwise(0)
-
-    def windowed(agg, w):
-        return agg.over(upto(-1)) - F.coalesce(agg.over(upto(-w - 1)), F.lit(0))
-
-    cnt = {n: windowed(F.count(F.lit(1)), w) for n, w in windows.items()}
-    sm = {n: windowed(F.sum(dec), w).cast("double") for n, w in windows.items()}
-    out = []
-    for n in windows:
-        out.append(F.coalesce(cnt[n], F.lit(0)).cast("double").alias(f"txn_count_{n}"))
-    for n in windows:
-        out.append(F.when(cnt[n] > 0, sm[n]).otherwise(F.lit(0.0)).alias(f"amt_sum_{n}"))
-    for n in ("1h", "24h", "7d"):
-        out.append(F.when(cnt[n] > 0, sm[n] / cnt[n]).otherwise(F.lit(0.0)).alias(f"amt_mean_{n}"))
-    for n in ("24h", "7d"):
-        out.append(F.coalesce(F.max(amt).over(frame(windows[n])), F.lit(0.0)).alias(f"amt_max_{n}"))
-    n7 = cnt["7d"]
-    s7 = windowed(F.sum(dec), windows["7d"])
-    sq7 = windowed(F.sum(dec * dec), windows["7d"])
-    # n·Σx² − (Σx)² is exact in decimal (0 for identical amounts), so only the final division rounds.
-    var7 = (n7.cast("decimal(20,0)") * sq7 - s7 * s7).cast("double") / (n7 * n7)
-    out.append(F.when(n7 > 1, F.sqrt(F.greatest(var7, F.lit(0.0)))).otherwise(F.lit(0.0)).alias("amt_std_7d"))
-    for n in ("1h", "24h"):
-        out.append(F.coalesce(windowed(F.sum(on), windows[n]), F.lit(0)).cast("double").alias(f"online_count_{n}"))
-    for n in ("24h", "7d"):
-        out.append(
-            F.size(F.collect_set(merchant).over(frame(windows[n]))).cast("double").alias(f"unique_merchants_{n}")
-        )
-    return out
-
-
 VELOCITY_NAMES = (
     [f"txn_count_{n}" for n in WINDOWS] + [f"amt_sum_{n}" for n in WINDOWS]
     + ["amt_mean_1h", "amt_mean_24h", "amt_mean_7d", "amt_max_24h", "amt_max_7d", "amt_std_7d",
@@ -115,6 +66,103 @@ VELOCITY_NAMES = (
 )
 
 
+def range_maximum(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The highest of ``values[start:end]`` for each pair of places; the lowest possible number where the run is empty."""
+    out = np.full(len(start), np.iinfo(np.int64).min)
+    size = end - start
+    level = np.frexp(np.maximum(size, 0).astype(np.float64))[1] - 1
+    for k in range(level.max(initial=-1) + 1):
+        at = np.flatnonzero((level == k) & (size > 0))
+        out[at] = np.maximum(values[start[at]], values[end[at] - (1 << k)])
+        values = np.maximum(values[: -(1 << k)], values[1 << k :])
+    return out
+
+
+def _axis(group: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Seconds on one line on which no window reaches from one group (in order) into another."""
+    first = np.flatnonzero(np.diff(group, prepend=-1))
+    last = np.append(first[1:], len(group)) - 1
+    room = second[last] - second[first] + 2 * max(WINDOWS.values()) + 2
+    return second + np.repeat(np.cumsum(room) - room - second[first], last - first + 1)
+
+
+def _own_events(group: np.ndarray, ids: np.ndarray, event: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """For each question the place among the events of the one with its id in its group; -1 where there is none."""
+    keys = group * (int(ids.max(initial=0)) + 2) + ids + 1
+    known = np.argsort(keys[event], kind="stable")
+    ordered = np.append(keys[event][known], -1)
+    place = np.searchsorted(ordered[:-1], keys[asked])
+    return np.where((ordered[place] == keys[asked]) & (ids[asked] >= 0), np.append(known, -1)[place], -1)
+
+
+def window_values(
+    group: np.ndarray, second: np.ndarray, amount: np.ndarray, online: np.ndarray, merchant: np.ndarray, event: np.ndarray, asked: np.ndarray,
+    ids: np.ndarray | None = None,
+) -> dict[str, np.ndarray]:
+    """The values ``VELOCITY_NAMES`` for the rows ``asked``, from the rows ``event`` of their group; rows are in order of group and second.
+
+    Amounts are in millionths; a merchant below 0 is unknown and not counted. With ``ids`` a question leaves out the event that has its own id.
+    """
+    axis = _axis(group, second)
+    at, amount, online, merchant, t = axis[event], amount[event], online[event], merchant[event], axis[asked]
+    end = np.searchsorted(at, t)
+    own = np.full(len(t), -1) if ids is None else _own_events(group, ids, event, asked)
+    high, low = amount >> 20, amount & ((1 << 20) - 1)
+    running = {
+        name: np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+        for name, values in {"sum": amount, "online": online, "high": high * high, "mixed": high * low, "low": low * low}.items()
+    }
+    order = np.lexsort((at, merchant))
+    follows = np.flatnonzero(merchant[order][1:] == merchant[order][:-1])
+    before, after = np.full(len(at), -(1 << 62)), np.full(len(at), 1 << 62)
+    before[order[follows + 1]], after[order[follows]] = at[order[follows]], at[order[follows + 1]]
+    out = {}
+    for name, width in WINDOWS.items():
+        start = np.searchsorted(at, t - width)
+        inside = (own >= start) & (own < end)
+        # The window without the own event: up to it, and on from the next.
+        middle, rest = np.where(inside, own, end), np.where(inside, own + 1, end)
+        total = {key: sums[middle] - sums[start] + sums[end] - sums[rest] for key, sums in running.items()}
+        count = end - start - inside
+        some = np.maximum(count, 1)
+        out[f"txn_count_{name}"], out[f"amt_sum_{name}"], out[f"online_count_{name}"] = count, total["sum"] / 1e6, total["online"]
+        out[f"amt_mean_{name}"] = total["sum"] / 1e6 / some
+        if name in ("24h", "7d"):
+            highest = np.maximum(range_maximum(amount, start, middle), range_maximum(amount, rest, end))
+            out[f"amt_max_{name}"] = np.where(count > 0, highest, 0) / 1e6
+            gone = np.sort(np.where(merchant < 0, at, np.minimum(after, at + width)))
+            only = inside & (merchant[own] >= 0) & (before[own] < t - width) & (after[own] >= t) if len(at) else inside
+            out[f"unique_merchants_{name}"] = end - np.searchsorted(gone, t) - only
+    lowest = -np.maximum(range_maximum(-amount, start, middle), range_maximum(-amount, rest, end))
+    squares = total["high"].astype(np.longdouble) * 2.0**40 + total["mixed"].astype(np.longdouble) * 2.0**21 + total["low"]
+    spread = np.maximum(squares * some - total["sum"].astype(np.longdouble) ** 2, 0)
+    out["amt_std_7d"] = np.where((count > 1) & (highest != lowest), np.sqrt(spread) / some / 1e6, 0)
+    return {name: out[name].astype(np.float64) for name in VELOCITY_NAMES}
+
+
+def _codes(column: pa.Array) -> np.ndarray:
+    """A number for each different value; -1 for null."""
+    return column.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _starts(batch: pa.RecordBatch, last: tuple | None = None) -> np.ndarray:
+    """Whether each row begins a new group; ``last`` is the group of the row before the batch."""
+    new = (np.diff(_codes(batch.column("_key")), prepend=-2) != 0) | (np.diff(batch.column("_chunk").to_numpy(), prepend=-1) != 0)
+    new[0] = last != tuple(batch.column(name)[0].as_py() for name in ("_key", "_chunk"))
+    return new
+
+
+def _answer(batch: pa.RecordBatch, group: np.ndarray, kept: list[str]) -> pa.RecordBatch:
+    helper = {name: batch.column(name) for name in batch.schema.names if name not in kept}
+    event, asked = (np.flatnonzero(helper[name].to_numpy(zero_copy_only=False)) for name in ("_event", "_target"))
+    values = window_values(
+        group, *(helper[name].fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("_sec", "_amount", "_online")),
+        _codes(helper["_merchant"]), event, asked, _codes(helper["_own"]) if "_own" in helper else None,
+    )
+    rows = batch.select(kept).take(pa.array(asked))
+    return pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, values.values())], names=[*kept, *values])
+
+
 def add_velocity(
     df: DataFrame,
     key: str = "user_id",
@@ -124,11 +172,43 @@ def add_velocity(
     merchant: str = "merchant_id",
     hot_rows: int = 10_000,
     chunk_seconds: int = 604_800,
+    event: Column | None = None,
+    asked: Column | None = None,
+    own_id: str | None = None,
 ) -> DataFrame:
-    """``df`` with the 18 velocity columns appended (every input row kept, repeats included)."""
-    with_sec = df.withColumn("_sec", epoch_seconds(F.col(ts)))
-    chunked = with_time_chunks(with_sec, key, "_sec", max(WINDOWS.values()), hot_rows, chunk_seconds)
-    feats = velocity_columns(key, "_sec", amount, online, merchant)
-    out = chunked.select("*", *feats).where(F.col("_target"))
-    # An empty frame yields null sums and maxima: every feature is 0 there.
-    return out.select(*df.columns, *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in VELOCITY_NAMES])
+    """``df`` with the 18 velocity columns appended, repeated rows included.
+
+    Only rows with ``event`` count for others, and only rows with ``asked`` are returned (default: all rows do both). With ``own_id`` an
+    event is left out of the values of rows that have the same value there.
+    """
+    helpers = {
+        "_sec": epoch_seconds(F.col(ts)), "_amount": (F.col(amount).cast("decimal(18,6)") * 1_000_000).cast("long"),
+        "_online": F.col(online).cast("int"), "_merchant": F.col(merchant),
+        "_event": F.lit(True) if event is None else event, **({"_own": F.col(own_id)} if own_id else {}),
+    }
+    marked = df.select("*", *[c.alias(n) for n, c in helpers.items()], (F.lit(True) if asked is None else asked).alias("_asked"))
+    rows = with_time_chunks(marked, key, "_sec", max(WINDOWS.values()), hot_rows, chunk_seconds)
+    rows = rows.withColumn("_target", F.col("_target") & F.col("_asked")).drop("_asked").where("_event or _target")
+    rows = rows.withColumn("_key", F.col(key)).repartition("_key", "_chunk").sortWithinPartitions("_key", "_chunk", "_sec")
+    kept = df.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last group may go on in the next batch.
+            cut = int(np.flatnonzero(_starts(batch, last)).max(initial=-1))
+            last = tuple(batch.column(name)[-1].as_py() for name in ("_key", "_chunk"))
+            if cut > 0 or cut == 0 and held:
+                done = pa.concat_batches([*held, batch.slice(0, cut)])
+                yield _answer(done, np.cumsum(_starts(done)), kept)
+                held, batch = [], batch.slice(cut)
+            held.append(batch)
+        if held:
+            done = pa.concat_batches(held)
+            yield _answer(done, np.cumsum(_starts(done)), kept)
+
+    schema = T.StructType([*df.schema.fields, *(T.StructField(name, T.DoubleType()) for name in VELOCITY_NAMES)])
+    return rows.mapInArrow(run, schema)
