@@ -206,11 +206,10 @@ def _parse_ts(text: F.Column) -> F.Column:
 def validate_requests(req: DataFrame) -> DataFrame:
     """Apply request defaults and attach the first failing rule as ``reject_reason`` (null when valid).
 
-    A missing transaction id is replaced by a deterministic id derived from the request's content and
-    arrival time, so a rerun assigns the same id.
+    A missing transaction id is replaced by a new one, so that equal requests without an id stay apart. Spark derives
+    it from a seed in the plan and the row's place: a task that runs again gives the same ids.
     """
     c = F.col
-    gen_id = F.concat(F.lit("gen-"), F.sha2(F.to_json(F.struct(*[c(x) for x in req.columns])), 256).substr(1, 32))
     credit = F.coalesce(c("credit_limit"), F.lit(DEFAULT_CREDIT_LIMIT))
     age = F.coalesce(c("account_age_days"), F.lit(DEFAULT_ACCOUNT_AGE_DAYS))
     amount = c("amount")
@@ -224,7 +223,7 @@ def validate_requests(req: DataFrame) -> DataFrame:
         .when(age < 0, "bad_account_age")
     )
     return req.select(
-        F.coalesce(c("transaction_id"), gen_id).alias("transaction_id"),
+        F.coalesce(c("transaction_id"), F.concat(F.lit("gen-"), F.uuid())).alias("transaction_id"),
         "user_id", "merchant_id", "merchant_category", "merchant_country", "amount",
         F.coalesce(_parse_ts(c("timestamp")), c("received_at")).alias("txn_ts"),
         F.coalesce(c("is_online"), F.lit(False)).alias("is_online"),
@@ -245,6 +244,24 @@ def split_requests(validated: DataFrame, accepted_path: str, quarantine_path: st
     validated.where(~F.col("accepted")).write.mode("append").parquet(quarantine_path)
 
 
+def request_velocity(validated: DataFrame, card: DataFrame, hot_rows: int = 10_000) -> DataFrame:
+    """Velocity values of every accepted request, replays included, from what its card had paid before.
+
+    A card's payments are its past transactions and its accepted requests. Each transaction id counts once: as the past transaction if there
+    is one, else as the request that arrived first; a replay never counts the payment that it repeats.
+    """
+    columns = ["transaction_id", "user_id", "merchant_id", "amount", "is_online"]
+    past = card.select(*columns, F.col("timestamp").alias("txn_ts"), F.lit(None).cast("timestamp").alias("received_at"))
+    asked = validated.where(F.col("accepted")).select(*columns, "txn_ts", "received_at", F.lit(True).alias("asked"))
+    payments = past.withColumn("asked", F.lit(False)).unionByName(asked)
+    first = F.row_number().over(Window.partitionBy("transaction_id").orderBy("asked", "received_at")) == 1
+    payments = payments.withColumn("counts", first)
+    values = add_velocity(
+        payments, ts="txn_ts", hot_rows=hot_rows, event=F.col("counts"), asked=F.col("asked"), own_id="transaction_id"
+    )
+    return values.select("transaction_id", "user_id", "txn_ts", "received_at", *VELOCITY_NAMES)
+
+
 ONLINE_COLUMNS = ["transaction_id", "device_fingerprint", *DERIVED, *VELOCITY_NAMES, *BEHAVIOURAL, *NETWORK]
 
 
@@ -315,6 +332,12 @@ def validate_txns_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return validated
 
 
+def request_velocity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Velocity values of all accepted requests below ``base_dir``."""
+    validated = validate_requests(read_table(spark, base_dir, "score_requests"))
+    return request_velocity(validated, read_table(spark, base_dir, "card_txns"))
+
+
 def online_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return online_features(validate_requests(read_table(spark, base_dir, "score_requests"))).select(*ONLINE_COLUMNS)
 
