@@ -1,6 +1,7 @@
 """Laws of the jobs whose exact output is open (generated ids, seeded samples, fitted models), checked on the
 bundled data and on small inputs built here."""
 
+import itertools
 import math
 import os
 
@@ -223,6 +224,34 @@ def test_first_split_is_the_best_of_all():
     assert np.isclose(gain(booster.feature[0, 0], booster.threshold[0, 0]), best)
 
 
+def test_contributions_are_shapley_values():
+    """Against all subsets of known features, each valued by walking down both branches of splits on unknown ones."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 6, (400, 4)).astype(float)
+    x[rng.random(x.shape) < 0.05] = np.nan
+    y = ((np.nan_to_num(x[:, 0]) + np.nan_to_num(x[:, 1]) * (np.nan_to_num(x[:, 2]) > 2)) > 6).astype(float)
+    booster = trees.fit_booster(x, y, trees=3, depth=5, rate=0.5, rows=0.8, min_rows=3)
+
+    def expected(row, known, tree, node=0):
+        feature, threshold, value, rows = tree
+        if 2 * node + 1 >= len(feature):
+            return value[node]
+        left, right = 2 * node + 1, 2 * node + 2
+        if feature[node] in known or not rows[right]:
+            return expected(row, known, tree, right if row[feature[node]] > threshold[node] else left)
+        return sum(rows[side] / rows[node] * expected(row, known, tree, side) for side in (left, right))
+
+    base, credit = booster.contributions(x[:12])
+    for row, found in zip(x, credit):
+        worth = {known: sum(expected(row, known, tree) for tree in zip(*booster)) for k in range(5) for known in itertools.combinations(range(4), k)}
+        orders = list(itertools.permutations(range(4)))
+        for feature in range(4):
+            before = [tuple(sorted(order[: order.index(feature)])) for order in orders]
+            mean = np.mean([worth[tuple(sorted((*known, feature)))] - worth[known] for known in before])
+            assert np.isclose(found[feature], mean)
+        assert np.isclose(base, worth[()])
+
+
 def test_attributions_sum_to_margin(spark):
     x, y = _made_up_rows(500)
     booster = trees.fit_booster(x, y, trees=20, depth=4, rate=0.2)
