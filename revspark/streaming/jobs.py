@@ -7,14 +7,15 @@ checkpoint folder, and writes through an exactly-once sink:
 * aggregates run in update mode and each micro-batch's updated rows are written to ``batch_id=<id>`` with
   overwrite, so a replayed batch rewrites the same folder; readers take the latest row per key.
 
-Duplicated score-log rows are exact copies (same event time), so ``dropDuplicatesWithinWatermark`` removes them
-with state that expires with the watermark. Replayed scoring requests keep their first delivery through keyed
-state (``applyInPandasWithState``) that is sorted by arrival time inside each micro-batch.
+Repeats can come at any time, so their keys are remembered for good. All state is kept in RocksDB on the executors' disks, with its
+changes in the checkpoint folder, and never has to fit in memory. The registered jobs have one output and one checkpoint folder for each
+input folder: called again, they read only files that are new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revspark.functions.columns import FRAUD_THRESHOLD, risk_level
 from revspark.operators.rolling import VELOCITY_NAMES, WINDOWS
-from revspark.sources.sinks import output_root
+from revspark.sources.sinks import shared_path
 from revspark.sources.tables import SCHEMAS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, base_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,7 +42,13 @@ def read_stream(spark: SparkSession, base_dir: str, table: str, max_files_per_tr
 
 def run_until_caught_up(writer) -> None:
     """Start a query that processes everything available, then stops (restartable from its checkpoint)."""
-    q = writer.trigger(availableNow=True).start()
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = writer.trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
     q.awaitTermination()
     err = q.exception()
     if err is not None:
@@ -151,25 +160,31 @@ DEDUP_COLUMNS = ["transaction_id", "user_id", "merchant_id", "amount", "timestam
 DEDUP_SCHEMA = "transaction_id string, user_id string, merchant_id string, amount double, timestamp string, received_at timestamp"
 
 
-def _keep_first_delivery(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State function: emit the earliest delivery of an id in its first batch and remember the id for good."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    state.update((True,))
-    yield rows.sort_values("received_at", kind="stable").head(1)[DEDUP_COLUMNS]
+def write_first_deliveries(
+    requests: DataFrame, key: str, sink: str, checkpoint: str, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append to ``sink``, after ``transform``, the earliest delivery of each ``key`` in the first micro-batch that has it.
+
+    State holds for every key its first delivery with the times of the first and the latest micro-batch that had the key. Where both are the present
+    one, the key is new. A repeated micro-batch rewrites its own folder.
+    """
+    now = F.current_timestamp()
+    seen = requests.select(F.col(key).alias("_key"), F.struct("*").alias("_row"), now.alias("_batch")).groupBy("_key").agg(
+        F.min_by("_row", "_row.received_at").alias("row"), F.min("_batch").alias("first"), F.max("_batch").alias("latest")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first") == F.col("latest")).select("row.*")
+        transform(new).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    run_until_caught_up(seen.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def dedup_requests(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Keep the earliest delivery of every transaction id (rows without an id all pass)."""
-    src = source.select(*DEDUP_COLUMNS)
-    with_id = src.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").applyInPandasWithState(
-        _keep_first_delivery, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    no_id = src.where(F.col("transaction_id").isNull())
-    run_until_caught_up(with_id.unionByName(no_id).writeStream.format("parquet").option("path", sink)
-                        .option("checkpointLocation", checkpoint))
-    return spark.read.parquet(sink).select(*DEDUP_COLUMNS)
+    keyed = source.select(*DEDUP_COLUMNS, F.coalesce("transaction_id", F.concat(F.lit("gen-"), F.uuid())).alias("key"))
+    write_first_deliveries(keyed, "key", sink, checkpoint, lambda rows: rows.select(*DEDUP_COLUMNS))
+    return spark.read.schema(DEDUP_SCHEMA).parquet(sink).select(*DEDUP_COLUMNS)
 
 
 # ------------------------------------------------------------------------------- card velocity
@@ -182,49 +197,42 @@ STATE_SCHEMA = "secs array<bigint>, amounts array<double>, online array<boolean>
 HISTORY_SECONDS = max(WINDOWS.values())
 
 
-def _window_features(secs, amts, online, merch, t) -> list[float]:
-    out_cnt, out_sum = {}, {}
-    masks = {n: (secs >= t - w) & (secs < t) for n, w in WINDOWS.items()}
-    for n, m in masks.items():
-        out_cnt[n] = float(m.sum())
-        out_sum[n] = float(amts[m].sum()) if out_cnt[n] else 0.0
-    feats = [out_cnt[n] for n in WINDOWS] + [out_sum[n] for n in WINDOWS]
-    for n in ("1h", "24h", "7d"):
-        feats.append(out_sum[n] / out_cnt[n] if out_cnt[n] else 0.0)
-    for n in ("24h", "7d"):
-        feats.append(float(amts[masks[n]].max()) if out_cnt[n] else 0.0)
-    feats.append(float(amts[masks["7d"]].std()) if out_cnt["7d"] > 1 else 0.0)
-    for n in ("1h", "24h"):
-        feats.append(float(online[masks[n]].sum()))
-    for n in ("24h", "7d"):
-        feats.append(float(len(set(merch[masks[n]].tolist()))))
-    return feats
+def _window_features(second, amount, online, merchant, t) -> list[float]:
+    """The 18 values at second t from a card's payments of the longest window, in order of time."""
+    first = {n: int(np.searchsorted(second, t - w)) for n, w in WINDOWS.items()}
+    count = {n: len(second) - k for n, k in first.items()}
+    total = {n: float(amount[k:].sum()) for n, k in first.items()}
+    feats = [float(count[n]) for n in WINDOWS] + [total[n] for n in WINDOWS]
+    feats += [total[n] / count[n] if count[n] else 0.0 for n in ("1h", "24h", "7d")]
+    feats += [float(amount[first[n]:].max(initial=0.0)) if count[n] else 0.0 for n in ("24h", "7d")]
+    feats.append(float(amount.std()) if count["7d"] > 1 else 0.0)
+    feats += [float(online[first[n]:].sum()) for n in ("1h", "24h")]
+    return feats + [float(len(np.unique(merchant[first[n]:]))) for n in ("24h", "7d")]
 
 
 def _velocity_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """Values of a card's new rows from all rows stored before them; a late row takes nothing away from the others.
+
+    Only what is kept for the next micro-batch is cut to the longest window.
+    """
     rows = pd.concat(list(batches), ignore_index=True).sort_values(["src_file", "src_pos"], kind="stable")
-    if state.exists:
-        s = state.get
-        secs, amts = np.array(s[0], dtype=np.int64), np.array(s[1], dtype=np.float64)
-        online, merch = np.array(s[2], dtype=bool), np.array(s[3], dtype=object)
-    else:
-        secs, amts = np.zeros(0, dtype=np.int64), np.zeros(0)
-        online, merch = np.zeros(0, dtype=bool), np.zeros(0, dtype=object)
+    history = state.get if state.exists else ([], [], [], [])
+    new = (rows["event_sec"], rows["amount"].astype(float), rows["is_online"].astype(bool), rows["merchant_id"])
+    kinds = (np.int64, np.float64, bool, object)
+    columns = [np.concatenate([np.array(old, kind), part.to_numpy(kind)]) for old, part, kind in zip(history, new, kinds)]
+    stored = np.arange(len(columns[0]))
+    order = np.argsort(columns[0], kind="stable")
+    second, amount, online, merchant = (column[order] for column in columns)
+    merchant, asked = pd.factorize(merchant)[0], columns[0][len(history[0]):]
+    start, end = np.searchsorted(second, asked - HISTORY_SECONDS), np.searchsorted(second, asked)
     out = []
-    for r in rows.itertuples(index=False):
-        t = int(r.event_sec)
-        out.append([r.transaction_id, r.user_id, r.timestamp] + _window_features(secs, amts, online, merch, t))
-        secs = np.append(secs, t)
-        amts = np.append(amts, float(r.amount))
-        online = np.append(online, bool(r.is_online))
-        merch = np.append(merch, r.merchant_id)
-        keep = secs >= secs.max() - HISTORY_SECONDS
-        secs, amts, online, merch = secs[keep], amts[keep], online[keep], merch[keep]
-    state.update((secs.tolist(), amts.tolist(), online.tolist(), merch.tolist()))
-    yield pd.DataFrame(out, columns=["transaction_id", "user_id", "timestamp", *VELOCITY_NAMES])
+    for place, t, low, high in zip(stored[len(history[0]):], asked, start, end):
+        before = np.flatnonzero(order[low:high] < place) + low
+        out.append(_window_features(second[before], amount[before], online[before], merchant[before], t))
+    kept = columns[0] >= columns[0].max() - HISTORY_SECONDS
+    state.update(tuple(column[kept].tolist() for column in columns))
+    values = pd.DataFrame(out, columns=VELOCITY_NAMES)
+    yield pd.concat([rows[["transaction_id", "user_id", "timestamp"]].reset_index(drop=True), values], axis=1)
 
 
 def stream_velocity(spark: SparkSession, source: DataFrame, sink: str, checkpoint: str) -> DataFrame:
@@ -245,38 +253,39 @@ def stream_velocity(spark: SparkSession, source: DataFrame, sink: str, checkpoin
 # ------------------------------------------------------------------------------------------- jobs
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = output_root(spark, f"stream-{name}")
+def _dirs(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
+    """Output and checkpoint folder of a job over one input folder, the same in every run."""
+    root = shared_path(spark, f"streams/{name}-{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:16]}")
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def stream_risk_rates_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    sink, ck = _dirs(spark, "risk-rates")
+    sink, ck = _dirs(spark, "risk-rates", base_dir)
     return risk_rates(spark, read_stream(spark, base_dir, "score_log"), sink, ck)
 
 
 def stream_score_hist_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    sink, ck = _dirs(spark, "score-hist")
+    sink, ck = _dirs(spark, "score-hist", base_dir)
     return score_hist(spark, read_stream(spark, base_dir, "score_log"), sink, ck)
 
 
 def stream_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    sink, ck = _dirs(spark, "kpis")
+    sink, ck = _dirs(spark, "kpis", base_dir)
     return running_kpis(spark, read_stream(spark, base_dir, "score_log"), sink, sink + "-log", ck)
 
 
 def stream_score_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    sink, ck = _dirs(spark, "score-quantiles")
+    sink, ck = _dirs(spark, "score-quantiles", base_dir)
     return score_quantiles(spark, read_stream(spark, base_dir, "score_log"), sink, ck)
 
 
 def stream_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    sink, ck = _dirs(spark, "dedup")
+    sink, ck = _dirs(spark, "dedup", base_dir)
     return dedup_requests(spark, read_stream(spark, base_dir, "score_requests"), sink, ck)
 
 
 def stream_velocity_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    sink, ck = _dirs(spark, "velocity")
+    sink, ck = _dirs(spark, "velocity", base_dir)
     return stream_velocity(spark, read_stream(spark, base_dir, "card_txns"), sink, ck)
 
 
@@ -289,18 +298,43 @@ def stream_scoring(spark: SparkSession, source: DataFrame, model, sink: str, qua
     from revspark.plans import fraud_features, fraud_model
 
     validated = fraud_features.validate_requests(source)
-    rejects = validated.where(~F.col("accepted")).drop("velocity")
-    run_until_caught_up(rejects.writeStream.format("parquet").option("path", quarantine)
-                        .option("checkpointLocation", f"{checkpoint}/quarantine"))
+    _quarantine(validated, quarantine, f"{checkpoint}/quarantine")
     scored = fraud_model.score_requests(model, validated)
     run_until_caught_up(scored.writeStream.format("parquet").option("path", sink)
                         .option("checkpointLocation", f"{checkpoint}/scored"))
     return spark.read.parquet(sink)
 
 
+def _quarantine(validated: DataFrame, sink: str, checkpoint: str) -> None:
+    rejects = validated.where(~F.col("accepted")).drop("velocity")
+    run_until_caught_up(rejects.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
+
+
+def stream_scoring_replays(spark: SparkSession, source: DataFrame, model, sink: str, quarantine: str, checkpoint: str) -> DataFrame:
+    """As :func:`stream_scoring`, but each transaction id is scored once: its accepted request that arrived first.
+
+    Replays add nothing, however late they come and across restarts. A rejected delivery doesn't count as the first.
+    """
+    from revspark.plans import fraud_features, fraud_model
+
+    validated = fraud_features.validate_requests(source)
+    _quarantine(validated, quarantine, f"{checkpoint}/quarantine")
+    accepted = validated.where(F.col("accepted"))
+    write_first_deliveries(accepted, "transaction_id", sink, f"{checkpoint}/scored", lambda rows: fraud_model.score_requests(model, rows))
+    return spark.read.parquet(sink).drop("batch_id")
+
+
+def stream_scoring_replays_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from revspark.plans import fraud_model
+
+    model = fraud_model.load_or_train(spark, base_dir)
+    sink, ck = _dirs(spark, "scoring-replays", base_dir)
+    return stream_scoring_replays(spark, read_stream(spark, base_dir, "score_requests"), model, sink, sink + "-quarantine", ck)
+
+
 def stream_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from revspark.plans import fraud_model
 
     model = fraud_model.load_or_train(spark, base_dir)
-    sink, ck = _dirs(spark, "scoring")
+    sink, ck = _dirs(spark, "scoring", base_dir)
     return stream_scoring(spark, read_stream(spark, base_dir, "score_requests"), model, sink, sink + "-quarantine", ck)

@@ -169,10 +169,12 @@ def test_stream_velocity_uses_arrival_order(spark):
     assert got["late"]["txn_count_1h"] == 2
 
 
-def test_stream_scoring_equals_batch_scoring(spark):
+@pytest.fixture(scope="module")
+def model(spark):
+    """A small ensemble, which is all that the streams need."""
     import json
 
-    from revspark.plans import fraud_features, fraud_model
+    from revspark.plans import fraud_model
 
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     path = tempfile.mkdtemp(prefix="revspark-fraud-model-")
@@ -182,17 +184,82 @@ def test_stream_scoring_equals_batch_scoring(spark):
     rows = data.where(F.col("split") != "test")
     fraud_model.fit_models(rows, [small, dict(small, depth=2)]).write.parquet(f"{path}/models")
     spark.createDataFrame([(json.dumps({"weight": 0.4}),)], "params string").write.json(f"{path}/best_params")
-    model = fraud_model.FraudEnsemble(spark, path)
+    return fraud_model.FraudEnsemble(spark, path)
+
+
+SCORED = ["transaction_id", "fraud_score", "risk_level", "is_fraud", "decision", "threshold_used", "received_at"]
+
+
+def _without_new_ids(rows):
+    return sorted(("new" if r[0].startswith("gen-") else r[0], *r[1:]) for r in rows)
+
+
+def test_stream_scoring_equals_batch_scoring(spark, model):
+    from revspark.plans import fraud_features, fraud_model
 
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     batch = fraud_model.score_requests(model, fraud_features.validate_requests(read_table(spark, base, "score_requests")))
     sink, ck = _dirs()
     src = jobs.read_stream(spark, base, "score_requests")
     streamed = jobs.stream_scoring(spark, src, model, sink, sink + "-quarantine", ck)
-    cols = ["transaction_id", "fraud_score", "risk_level", "is_fraud", "decision", "threshold_used", "received_at"]
-    first = _rows(streamed, cols)
-    assert first == _rows(batch, cols)
+    first = _rows(streamed, SCORED)
+    assert _without_new_ids(first) == _without_new_ids(_rows(batch, SCORED))
     again = jobs.stream_scoring(spark, jobs.read_stream(spark, base, "score_requests"), model, sink, sink + "-quarantine", ck)
-    assert _rows(again, cols) == first
+    assert _rows(again, SCORED) == first
     rejected = spark.read.parquet(sink + "-quarantine")
     assert rejected.count() + len(first) == read_table(spark, base, "score_requests").count()
     assert rejected.where(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_each_transaction_is_scored_once_across_files_and_restarts(spark, model):
+    """The given requests in three files, each followed by a restart; the last file repeats all requests of the first, hours later."""
+    from revspark.plans import fraud_features, fraud_model
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    requests = read_table(spark, base, "score_requests").orderBy("received_at").collect()
+    half = len(requests) // 2
+    late = [r.asDict() | {"received_at": r["received_at"] + dt.timedelta(days=30)} for r in requests[:half] if r["transaction_id"]]
+    # One made-up id whose first delivery breaks a rule.
+    valid = next(r.asDict() for r in requests if r["transaction_id"] and r["user_id"] and r["amount"] and 0 < r["amount"] < 1e6)
+    blocked = [valid | {"transaction_id": "blocked", "amount": amount} for amount in (-5.0, 20.0)]
+    folder = tempfile.mkdtemp(prefix="revspark-replays-")
+    parts = [[r.asDict() for r in requests[:half]] + blocked[:1], [r.asDict() for r in requests[half:]] + blocked[1:], late]
+    sink, ck = _dirs()
+    counts = []
+    for k, rows in enumerate(parts):
+        spark.createDataFrame([tuple(r[name] for name in SCHEMAS["score_requests"].names) for r in rows], SCHEMAS["score_requests"]).write.parquet(
+            f"{folder}/score_requests_{k}.parquet"
+        )
+        found = jobs.stream_scoring_replays(
+            spark, jobs.read_stream(spark, folder, "score_requests"), model, sink, sink + "-quarantine", ck
+        )
+        counts.append(found.count())
+    everything = spark.createDataFrame([tuple(r[name] for name in SCHEMAS["score_requests"].names) for part in parts for r in part], SCHEMAS["score_requests"])
+    batch = fraud_model.score_requests(model, fraud_features.validate_requests(everything)).toPandas().sort_values("received_at")
+    named = batch[~batch.transaction_id.str.startswith("gen-")].drop_duplicates("transaction_id")
+    found = found.select(*SCORED).toPandas()
+    assert counts[0] < counts[1] == counts[2] == len(found) and found.transaction_id.is_unique
+    own = found[~found.transaction_id.str.startswith("gen-")].sort_values("transaction_id", ignore_index=True)
+    pd.testing.assert_frame_equal(own, named[SCORED].sort_values("transaction_id", ignore_index=True))
+    assert len(found) - len(own) == batch.transaction_id.str.startswith("gen-").sum() and "blocked" in set(own.transaction_id)
+
+
+def test_stream_velocity_of_given_rows(spark, base):
+    """Rows out of time order, on all cards but the busiest."""
+    sink, ck = _dirs()
+    got = jobs.stream_velocity(spark, jobs.read_stream(spark, base, "card_txns"), sink, ck).toPandas()
+    rows = pd.read_parquet(f"{base}/card_txns.parquet", columns=["transaction_id", "user_id", "merchant_id", "amount", "timestamp"])
+    rows = rows[rows.user_id != "usr_0000000000"].assign(timestamp=lambda r: r.timestamp.astype("datetime64[ns]"))
+    columns = ["transaction_id", "txn_count_1h", "txn_count_7d", "amt_sum_7d", "unique_merchants_7d"]
+    got = got[got.user_id != "usr_0000000000"][columns]
+    expected = pd.DataFrame(_brute_stream_velocity(rows), columns=columns)
+    got, expected = (df.astype(dict.fromkeys(columns[1:], float)).sort_values(columns, ignore_index=True) for df in (got, expected))
+    pd.testing.assert_frame_equal(got, expected)
+
+
+def test_registered_jobs_go_on_where_they_stopped(spark, base):
+    """A second call finds no new files: it runs no micro-batch and returns the same rows."""
+    first = jobs.stream_dedup_job(spark, base)
+    files = sorted(first.inputFiles())
+    again = jobs.stream_dedup_job(spark, base)
+    assert sorted(again.inputFiles()) == files and again.count() == first.count()
