@@ -6,15 +6,13 @@ name is that plan's MRR. Every method is computed per key in parallel:
 * linear trend: native regression aggregates (``regr_slope``/``regr_intercept``/``regr_sxx``/``regr_syy``),
   then a daily path interpolated between month-end anchors;
 * compound-growth fallback and growth-quartile scenarios: native aggregates over month-on-month growth;
-* additive Holt-Winters (trend + 12-month season) for series with at least 24 months, Holt's linear trend for
-  12 to 23 months: a small NumPy recursion per series inside ``applyInPandas`` (one group = one series'
-  monthly history, bounded by the months of the data's time span).
+* additive exponential smoothing with level, trend and a season of 12 months for series with at least 24 months, level and trend
+  for 12 to 23 months. For given smoothing weights the one-step errors are linear in the start values, so least squares gives the
+  best start and only the weights are searched. One group of ``applyInPandas`` is one series' monthly history.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -168,92 +166,110 @@ def history_with_forecast(series: DataFrame, linear: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ exponential smoothing (per series)
 
 ETS_SCHEMA = "series_key string, step int, month date, forecast double, lower double, upper double, method string"
-_GRID = np.linspace(0.05, 0.95, 10)
-
-
-def _holt_winters(y: np.ndarray, a: float, b: float, g: float, m: int):
-    level = y[:m].mean()
-    trend = (y[m:2 * m].mean() - y[:m].mean()) / m
-    season = list(y[:m] - level)
-    fitted = np.empty(len(y))
-    for t in range(len(y)):
-        s = season[t]
-        fitted[t] = level + trend + s
-        new_level = a * (y[t] - s) + (1 - a) * (level + trend)
-        trend = b * (new_level - level) + (1 - b) * trend
-        season.append(g * (y[t] - new_level) + (1 - g) * s)
-        level = new_level
-    return fitted, level, trend, season
-
-
-def _holt(y: np.ndarray, a: float, b: float):
-    level, trend = y[0], y[1] - y[0]
-    fitted = np.empty(len(y))
-    for t in range(len(y)):
-        fitted[t] = level + trend
-        new_level = a * y[t] + (1 - a) * (level + trend)
-        trend = b * (new_level - level) + (1 - b) * trend
-        level = new_level
-    return fitted, level, trend
+
+
+def smoothing_errors(y: np.ndarray, weights: np.ndarray, season: int) -> tuple[np.ndarray, np.ndarray]:
+    """One-step errors and final states of additive smoothing for several sets of weights (level, trend, season).
+
+    The states are level, trend and, with a ``season``, its months in the order of their next use. As errors and states are linear in the start
+    states, the last axis holds a factor for each start state and a constant.
+    """
+    size = 2 + season
+    state = np.tile(np.eye(size, size + 1), (len(weights), 1, 1))
+    errors = np.empty((len(weights), len(y), size + 1))
+    of_level, of_trend, of_season = weights.T[:, :, None]
+    for t, value in enumerate(y):
+        expected = state[:, 0] + state[:, 1] + (state[:, 2] if season else 0)
+        error = -expected
+        error[:, -1] += value
+        errors[:, t] = error
+        state[:, 0] += state[:, 1] + of_level * error
+        state[:, 1] += of_level * of_trend * error
+        if season:
+            state[:, 2] += of_season * (1 - of_level) * error
+            state[:, 2:] = np.roll(state[:, 2:], -1, axis=1)
+    return errors, state
+
+
+def fit_smoothing(y: np.ndarray, season: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Forecasts of the next steps and the one-step errors, with the start states and weights in [0, 1] of least squared error."""
+    used = 3 if season else 2
+
+    def attempt(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        errors, states = smoothing_errors(y, weights, season)
+        start = -np.linalg.pinv(errors[..., :-1]) @ errors[..., -1:]
+        left = (errors[..., :-1] @ start + errors[..., -1:])[..., 0]
+        k = int((left**2).sum(axis=1).argmin())
+        return float((left[k] ** 2).sum()), weights[k], left[k], (states[k, :, :-1] @ start[k])[:, 0] + states[k, :, -1]
+
+    def grid(values: np.ndarray) -> np.ndarray:
+        points = np.stack(np.meshgrid(*[values] * used, indexing="ij"), axis=-1).reshape(-1, used)
+        return np.pad(points, ((0, 0), (0, 3 - used)))
+
+    best, reach = attempt(grid(np.linspace(0, 1, 6))), 0.1
+    while reach > 0.001:
+        found = attempt(np.clip(best[1] + grid(np.array([-reach, 0, reach])), 0, 1))
+        if found[0] < best[0] * (1 - 1e-6):
+            best = found
+        else:
+            reach /= 2
+    _, _, errors, state = best
+    ahead = np.arange(1, steps + 1)
+    return state[0] + ahead * state[1] + (state[2 + (ahead - 1) % season] if season else 0), errors
 
 
 def _ets_one(pdf: pd.DataFrame, steps: int) -> pd.DataFrame:
     pdf = pdf.sort_values("month")
     y = pdf["value"].to_numpy(dtype="float64")
-    n = len(y)
-    key = pdf["series_key"].iloc[0]
-    last_month = pd.Timestamp(pdf["month"].iloc[-1])
-    if n < 12:
+    if len(y) < SEASON:
         return pd.DataFrame(columns=["series_key", "step", "month", "forecast", "lower", "upper", "method"])
-    best = None
-    if n >= 2 * SEASON:
-        for a in _GRID:
-            for b in _GRID[:5]:
-                for g in _GRID[:5]:
-                    fitted, level, trend, season = _holt_winters(y, a, b, g, SEASON)
-                    sse = float(((y - fitted)[SEASON:] ** 2).sum())
-                    if best is None or sse < best[0]:
-                        best = (sse, level, trend, season, fitted)
-        _, level, trend, season, fitted = best
-        fc = [level + h * trend + season[len(season) - SEASON + (h - 1) % SEASON] for h in range(1, steps + 1)]
-        resid = (y - fitted)[SEASON:]
-        method = "holt_winters_additive"
-    else:
-        for a in _GRID:
-            for b in _GRID:
-                fitted, level, trend = _holt(y, a, b)
-                sse = float(((y - fitted)[1:] ** 2).sum())
-                if best is None or sse < best[0]:
-                    best = (sse, level, trend, fitted)
-        _, level, trend, fitted = best
-        fc = [level + h * trend for h in range(1, steps + 1)]
-        resid = (y - fitted)[1:]
-        method = "holt_linear"
-    sigma = float(np.sqrt(np.mean(resid ** 2))) if len(resid) else 0.0
-    rows = []
-    for h, f in enumerate(fc, start=1):
-        half = Z90 * sigma * math.sqrt(h)
-        month = (last_month + pd.DateOffset(months=h)).date()
-        rows.append((key, h, month, float(f), max(float(f) - half, 0.0), float(f) + half, method))
-    return pd.DataFrame(rows, columns=["series_key", "step", "month", "forecast", "lower", "upper", "method"])
+    seasonal = len(y) >= 2 * SEASON
+    values, errors = fit_smoothing(y, SEASON if seasonal else 0, steps)
+    values, ahead = values + errors.mean(), np.arange(1, steps + 1)
+    half = Z90 * errors.std() * np.sqrt(ahead)
+    last = pd.Timestamp(pdf["month"].iloc[-1])
+    return pd.DataFrame({
+        "series_key": pdf["series_key"].iloc[0], "step": ahead, "month": [(last + pd.DateOffset(months=int(h))).date() for h in ahead],
+        "forecast": values, "lower": np.maximum(values - half, 0), "upper": values + half,
+        "method": "holt_winters_additive" if seasonal else "holt_linear",
+    })
 
 
 def forecast_ets(series: DataFrame, steps: int = 3) -> DataFrame:
-    """Holt-Winters (additive, season 12) for >= 24 months, Holt linear trend for 12-23 months; parameters by
-    grid search on in-sample squared error; bounds z·σ_resid·√h."""
+    """Smoothing forecast of each series of at least 12 months: level, trend and season from 24 months on, level and trend below.
+
+    The mean one-step error is added to the forecasts; bounds are z·σ·√h from them, with σ the errors' standard deviation."""
     return series.groupBy("series_key").applyInPandas(lambda pdf: _ets_one(pdf, steps), ETS_SCHEMA)
 
 
+def forecast_ets_daily(series: DataFrame) -> DataFrame:
+    """Daily 90-day path of the smoothing forecast, between the same anchors as the linear one."""
+    names = ["forecast", "lower", "upper"]
+    steps = F.sort_array(F.collect_list(F.struct("step", *names)))
+    months = forecast_ets(series).groupBy("series_key").agg(steps.alias("steps"))
+    last = series.groupBy("series_key").agg(F.max("month").alias("last_date"), F.max_by("value", "month").alias("last"))
+    fit = last.join(months, "series_key")
+    anchors = {out: [F.col("steps")[k][name] for k in range(3)] for out, name in zip(["forecast", "lower_bound", "upper_bound"], names)}
+    return _anchor_path(fit, anchors)
+
+
 def revenue_forecast(series: DataFrame, key: str = "total") -> DataFrame:
-    """The published forecast of one series: the daily 90-day linear path with bounds, scenarios and the
-    30/60/90-day horizon it belongs to."""
+    """The published forecast of one series: 90 daily rows with bounds and scenarios, and a summary row for 30, 60 and 90 days.
+
+    From 24 months on the path comes from the smoothing forecast, for shorter histories from the linear trend. ``row_type`` tells the rows
+    apart; summary rows are rounded and also hold the change from the last actual month in percent.
+    """
     s = series.where(F.col("series_key") == key)
-    linear = forecast_linear(s)
-    sc = forecast_scenarios(s, linear)
-    return linear.join(sc, ["series_key", "ds"], "left").select(
-        "series_key", "ds", "forecast", "lower_bound", "upper_bound", "scenario_optimistic",
-        "scenario_pessimistic", "horizon",
+    daily = forecast_ets_daily(s) if s.count() >= 2 * SEASON else forecast_linear(s)
+    scenarios = forecast_scenarios(s, daily)
+    columns = ["forecast", "lower_bound", "upper_bound", "scenario_optimistic", "scenario_pessimistic"]
+    days = daily.join(scenarios, ["series_key", "ds"], "left").select("series_key", "ds", *columns, "horizon", F.lit("daily").alias("row_type"))
+    short = ["forecast", "lower", "upper", "optimistic", "pessimistic"]
+    summary = forecast_horizons(daily, scenarios).select(
+        "series_key", *[F.col(old).alias(new) for old, new in zip(short, columns)], "horizon", F.lit("summary").alias("row_type"), "pct_change",
+        "last_actual_mrr",
     )
+    return days.unionByName(summary, allowMissingColumns=True)
 
 
 # ------------------------------------------------------------------------------------------- jobs
@@ -297,5 +313,9 @@ def forecast_ets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_ets(_series(spark, base_dir))
 
 
+def forecast_ets_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast_ets_daily(_series(spark, base_dir)).select("series_key", "ds", "forecast", "lower_bound", "upper_bound", "horizon")
+
+
 def revenue_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_forecast(_series(spark, base_dir))
