@@ -132,7 +132,8 @@ def test_holt_winters_recovers_a_seasonal_series(spark):
 def test_churn_model_machinery(spark, odd):
     metrics = warehouse.int_customer_metrics_job(spark, odd)
     params = dict(trees=5, depth=3, rate=0.3, rows=0.8, columns=0.8, seed=42)
-    members, m = churn.train_churn(churn.churn_features(metrics), params=params, cv_folds=3)
+    members, m, left_out = churn.train_churn(churn.churn_features(metrics), params=params, cv_folds=3)
+    assert left_out.select("customer_id").distinct().count() == left_out.count() == m["n_train"]
     model = churn.CalibratedModel.from_rows(members.collect())
     assert len(model.members) == churn.CALIBRATION_FOLDS
     for k in ("roc_auc", "avg_precision", "cv_roc_auc_mean", "churn_rate"):
@@ -151,6 +152,50 @@ def test_churn_model_machinery(spark, odd):
     assert (factors.risk_factors.map(len) <= 5).all()
 
 
+def test_calibration_table(spark):
+    """Against ranks and deciles worked out row by row, with ties across a border between deciles."""
+    rng = np.random.default_rng(7)
+    rows = [(f"c{k:03d}", int(rng.random() < 0.3), round(float(rng.random()), 1)) for k in range(57)]
+    found = {r["decile"]: r for r in churn.calibration_table(spark.createDataFrame(rows, "customer_id string, label int, churn_probability double")).collect()}
+    groups = {}
+    for rank, row in enumerate(sorted(rows, key=lambda r: (r[2], r[0])), 1):
+        groups.setdefault(math.ceil(10 * rank / 57), []).append(row)
+    assert set(found) == set(groups)
+    for decile, members in groups.items():
+        churned, chances = [r[1] for r in members], [r[2] for r in members]
+        expected = (decile, len(members), sum(churned), np.mean(churned), min(chances), np.mean(chances), max(chances), np.mean(chances) - np.mean(churned))
+        assert tuple(found[decile]) == pytest.approx(expected)
+
+
+def test_left_out_probabilities_are_calibrated(spark):
+    """The quality bar on 2,800 given customers: the gap, weighted by customers, is at most a tenth."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    profile = warehouse.int_customer_metrics_job(spark, folder).checkpoint()
+    _, metrics, left_out = churn.train_churn(churn.churn_features(profile), params=churn.BOOSTER | {"trees": 60, "rate": 0.1})
+    table = churn.calibration_table(left_out).orderBy("decile").toPandas()
+    assert (table.customers * table.gap.abs()).sum() / table.customers.sum() <= 0.1
+    assert table.customers.sum() == metrics["n_train"] and table.churned.sum() == metrics["n_churned"]
+    assert (table.min_probability.to_numpy()[1:] >= table.max_probability.to_numpy()[:-1]).all()
+
+
+def test_scored_batch_has_rejects_and_summary(spark, base, tmp_path):
+    class Half:
+        """Stands for a model: every request scores a half."""
+
+        codes = fraud_features.fit_category_codes(read_table(spark, base, "card_txns"))
+
+        def score(self, vectors):
+            return vectors.withColumn("fraud_score", F.lit(0.5))
+
+    validated = fraud_features.validate_requests(read_table(spark, base, "score_requests"))
+    scores = fraud_model.score_batch(Half(), validated, str(tmp_path))
+    rejects = spark.read.parquet(f"{tmp_path}/quarantine")
+    summary = spark.read.json(f"{tmp_path}/summary").first()
+    assert summary["scored"] == summary["flagged"] == scores.count()
+    assert rejects.where("reject_reason is null").count() == 0
+    assert rejects.count() + scores.count() == read_table(spark, base, "score_requests").count()
+
+
 def test_churn_portfolio_views(spark):
     rows = [("a", False, "Pro", 100.5, "High", 0.8), ("b", False, "Pro", None, "High", 0.6), ("c", False, None, 50.0, "Low", 0.1),
             ("d", True, "Pro", 70.0, "High", 0.9), ("e", False, "Pro", 49.5, "Low", 0.3)]
