@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revspark.operators.running import running_totals
@@ -29,8 +29,9 @@ def _group_key(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return df.withColumn(GROUP_KEY, F.to_json(F.struct(*[F.col(c) for c in group_cols])))
 
 
-def ranking_metrics(df: DataFrame, group_cols: Sequence[str], score: str, label: str) -> DataFrame:
-    """Per group: rows, positives, roc_auc (null without both classes), avg_precision (null without positives)."""
+def ranking_metrics(df: DataFrame, group_cols: Sequence[str], score: str, label: str, threshold: float = 0.5) -> DataFrame:
+    """Per group: rows, positives, roc_auc (null without both classes), avg_precision (null without positives), and tp, fp, fn and tn
+    when scores from ``threshold`` on are taken as positive."""
     g = list(group_cols)
     counts = df.groupBy(*g, F.col(score).alias("_s")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_pos"),
@@ -40,7 +41,14 @@ def ranking_metrics(df: DataFrame, group_cols: Sequence[str], score: str, label:
     rt = running_totals(
         keyed, [F.col("_s").desc()], {"_tp": F.col("_pos"), "_fp": F.col("_neg")}, group_by=[GROUP_KEY]
     )
+    above = F.col("_s") >= threshold
+
+    def total(column: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast("bigint")
+
     per = rt.frame.groupBy(*g).agg(
+        total("_pos", above).alias("tp"), total("_neg", above).alias("fp"),
+        total("_pos", ~above).alias("fn"), total("_neg", ~above).alias("tn"),
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("_negatives"),
         F.sum(F.col("_neg") * (F.col("_tp") - F.col("_pos") + F.col("_pos") / 2.0)).alias("_auc_num"),
@@ -53,18 +61,7 @@ def ranking_metrics(df: DataFrame, group_cols: Sequence[str], score: str, label:
         p.cast("bigint").alias("positives"),
         F.when((p > 0) & (n > 0), F.col("_auc_num") / (p * n)).alias("roc_auc"),
         F.when(p > 0, F.col("_ap_num") / p).alias("avg_precision"),
-    )
-
-
-def threshold_counts(df: DataFrame, group_cols: Sequence[str], score: str, label: str, threshold: float) -> DataFrame:
-    """Per group: tp, fp, fn, tn predicting positive when score >= threshold."""
-    pred = F.col(score) >= threshold
-    pos = F.col(label) == 1
-    return df.groupBy(*group_cols).agg(
-        F.count(F.when(pred & pos, 1)).cast("bigint").alias("tp"),
-        F.count(F.when(pred & ~pos, 1)).cast("bigint").alias("fp"),
-        F.count(F.when(~pred & pos, 1)).cast("bigint").alias("fn"),
-        F.count(F.when(~pred & ~pos, 1)).cast("bigint").alias("tn"),
+        "tp", "fp", "fn", "tn",
     )
 
 
@@ -77,7 +74,7 @@ def ks_statistic(df: DataFrame, group_cols: Sequence[str], value: str, is_refere
     )
     keyed = _group_key(counts, g)
     rt = running_totals(keyed, [F.col("_x").asc()], {"_ca": F.col("_a"), "_cb": F.col("_b")}, group_by=[GROUP_KEY])
-    tot = counts.groupBy(*g).agg(F.sum("_a").alias("n_reference"), F.sum("_b").alias("n_current"))
+    tot = rt.frame.groupBy(*g).agg(F.sum("_a").alias("n_reference"), F.sum("_b").alias("n_current"))
     diff = rt.frame.join(tot, g) if g else rt.frame.crossJoin(tot)
     d = diff.groupBy(*g).agg(
         F.max(F.abs(F.col("_ca") / F.col("n_reference") - F.col("_cb") / F.col("n_current"))).alias("ks_statistic"),

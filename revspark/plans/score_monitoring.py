@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revspark.functions.columns import FRAUD_THRESHOLD, RISK_LEVELS, decision, risk_level, round_half_away
-from revspark.operators.metrics import ks_statistic, ranking_metrics, threshold_counts
+from revspark.operators.metrics import ks_statistic, ranking_metrics
 from revspark.sources.sinks import output_root
 from revspark.sources.tables import read_table
 
@@ -229,9 +229,7 @@ def _safe(num, den):
 
 
 def classifier_metrics(scored: DataFrame, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
-    rank = ranking_metrics(scored, ["model_version"], "fraud_score", "label")
-    cm = threshold_counts(scored, ["model_version"], "fraud_score", "label", threshold)
-    j = rank.join(cm, "model_version")
+    j = ranking_metrics(scored, ["model_version"], "fraud_score", "label", threshold)
     p = _safe(F.col("tp"), F.col("tp") + F.col("fp"))
     r = _safe(F.col("tp"), F.col("tp") + F.col("fn"))
     return j.select(
@@ -264,9 +262,7 @@ def threshold_sweep(scored: DataFrame, thresholds: list[float] = SWEEP_THRESHOLD
 
 
 def evaluation_report(scored: DataFrame, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
-    rank = ranking_metrics(scored, ["model_version"], "fraud_score", "label")
-    cm = threshold_counts(scored, ["model_version"], "fraud_score", "label", threshold)
-    j = rank.join(cm, "model_version")
+    j = ranking_metrics(scored, ["model_version"], "fraud_score", "label", threshold)
     p = F.col("tp") / F.greatest(F.col("tp") + F.col("fp"), F.lit(1))
     r = F.col("tp") / F.greatest(F.col("tp") + F.col("fn"), F.lit(1))
     return j.select(
@@ -281,9 +277,7 @@ def evaluation_report(scored: DataFrame, threshold: float = FRAUD_THRESHOLD) ->
 
 def performance_by_window(scored: DataFrame, threshold: float = FRAUD_THRESHOLD) -> DataFrame:
     day = scored.withColumn("day", F.to_date("txn_ts"))
-    rank = ranking_metrics(day, ["model_version", "day"], "fraud_score", "label")
-    cm = threshold_counts(day, ["model_version", "day"], "fraud_score", "label", threshold)
-    j = rank.join(cm, ["model_version", "day"])
+    j = ranking_metrics(day, ["model_version", "day"], "fraud_score", "label", threshold)
     p = _safe(F.col("tp"), F.col("tp") + F.col("fp"))
     r = _safe(F.col("tp"), F.col("tp") + F.col("fn"))
     return j.select(

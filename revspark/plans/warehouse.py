@@ -205,32 +205,37 @@ def revenue_by_customer(stg_txns: DataFrame) -> DataFrame:
     )
 
 
-def engagement_by_customer(stg_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(last-90-days engagement, all-time engagement) per customer.
+def engagement_by_customer(stg_events: DataFrame) -> DataFrame:
+    """All-time engagement and that of the last 90 days per customer.
 
-    The 90-day cutoff is relative to the latest event of all customers: a one-row aggregate joined by
-    broadcast.
+    Events are first added up per customer and day, which leaves few rows for both sets of figures. The 90 days end with the latest event of all
+    customers, a one-row aggregate over one column.
     """
     cutoff = stg_events.agg(F.date_sub(F.max("event_date"), 90).alias("cutoff"))
-    recent = (
-        stg_events.join(F.broadcast(cutoff), F.col("event_date") >= F.col("cutoff"))
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("total_events_90d"),
-            F.countDistinct("event_date").alias("active_days_90d"),
-            _count_if(F.col("event_type") == "login").alias("logins_90d"),
-            _count_if(F.col("event_type") == "support_ticket").alias("support_tickets_90d"),
-            F.sum("engagement_weight").alias("engagement_score_90d"),
-            F.max("event_date").alias("last_active_date"),
-        )
+    daily = stg_events.groupBy("customer_id", "event_date", "event_month").agg(
+        F.count(F.lit(1)).alias("events"),
+        _count_if(F.col("event_type") == "login").alias("logins"),
+        _count_if(F.col("event_type") == "support_ticket").alias("tickets"),
+        F.sum("engagement_weight").alias("weight"),
     )
-    all_time = stg_events.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_events_all"),
-        F.countDistinct("event_month").alias("active_months"),
-        F.sum("engagement_weight").alias("engagement_score_all"),
+    recent = F.col("event_date") >= F.col("cutoff")
+
+    def last(column: str) -> F.Column:
+        return F.sum(F.when(recent, F.col(column)))
+
+    return daily.join(F.broadcast(cutoff)).groupBy("customer_id").agg(
+        last("events").alias("total_events_90d"),
+        _count_if(recent).alias("active_days_90d"),
+        last("logins").alias("logins_90d"),
+        last("tickets").alias("support_tickets_90d"),
+        last("weight").alias("engagement_score_90d"),
+        F.max(F.when(recent, F.col("event_date"))).alias("last_active_date"),
+        F.sum("events").alias("total_events_all"),
+        # At most one month for each month of the history.
+        F.size(F.collect_set("event_month")).alias("active_months"),
+        F.sum("weight").alias("engagement_score_all"),
         F.max("event_date").alias("last_event_date"),
     )
-    return recent, all_time
 
 
 def int_customer_metrics(
@@ -238,13 +243,11 @@ def int_customer_metrics(
 ) -> DataFrame:
     """One profile row per customer: account, latest subscription, payments and engagement."""
     rev = revenue_by_customer(stg_txns)
-    recent, all_time = engagement_by_customer(stg_events)
     joined = (
         stg_cust.drop("plan_name", "billing_cycle")
         .join(latest_subscription(stg_subs), "customer_id", "left")
         .join(rev, "customer_id", "left")
-        .join(recent, "customer_id", "left")
-        .join(all_time, "customer_id", "left")
+        .join(engagement_by_customer(stg_events), "customer_id", "left")
     )
     def z(c, t="bigint"):
         return F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
