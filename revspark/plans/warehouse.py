@@ -619,7 +619,21 @@ MODEL_LAYERS = [
 ]
 
 
-def _model_builders(raw: dict[str, DataFrame], built: dict[str, DataFrame]) -> dict:
+#: What each model reads: raw tables or other models.
+MODEL_INPUTS = {
+    "stg_customers": ["accounts"],
+    "stg_subscriptions": ["subscriptions"],
+    "stg_transactions": ["billing_txns"],
+    "stg_product_events": ["product_events"],
+    "int_customer_metrics": ["stg_customers", "stg_subscriptions", "stg_transactions", "stg_product_events"],
+    "int_monthly_revenue": ["stg_subscriptions", "stg_transactions"],
+    "mart_customer_360": ["int_customer_metrics"],
+    "mart_cohort_analysis": ["stg_customers", "stg_subscriptions"],
+    "mart_revenue_summary": ["int_monthly_revenue", "stg_subscriptions"],
+}
+
+
+def model_builders(raw: dict[str, DataFrame], built: dict[str, DataFrame]) -> dict:
     return {
         "stg_customers": lambda: stg_customers(raw["accounts"]),
         "stg_subscriptions": lambda: stg_subscriptions(raw["subscriptions"]),
@@ -643,7 +657,7 @@ def build_models(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """
     raw = {n: read_table(spark, base_dir, n) for n in ("accounts", "subscriptions", "billing_txns", "product_events")}
     built: dict[str, DataFrame] = {}
-    builders = _model_builders(raw, built)
+    builders = model_builders(raw, built)
     counts = []
     for layer, models in MODEL_LAYERS:
         for model in models:
