@@ -227,10 +227,9 @@ def test_fraud_search_machinery(spark, odd):
     card = read_table(spark, odd, "card_txns")
     data, _, _ = fraud_model.prepared(card)
     small = {"trees": 4, "depth": 3, "rate": 0.3}
-    trials = [{"trial": i, "model_a": small, "model_b": dict(small, depth=2), "weight": w} for i, w in enumerate([0.3, 0.7])]
-    table, best = fraud_model.search(data, trials)
+    table, best = fraud_model.search(data, 20, lambda point: fraud_model.trial_settings(point) | {"model_a": small, "model_b": dict(small, depth=2)})
     rows = table.toPandas()
-    assert len(rows) == 2 and rows.is_best.sum() == 1
+    assert sorted(rows.trial) == list(range(20)) and rows.is_best.sum() == 1 and rows.weight.between(0.3, 0.7).all()
     assert best["val_avg_precision"] == rows.val_avg_precision.max()
     assert 0.0 <= best["val_avg_precision"] <= 1.0
 
