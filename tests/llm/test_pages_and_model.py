@@ -1,5 +1,7 @@
 """Page operators and the language model on rows built here."""
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -76,3 +78,15 @@ def test_rare_words_score_lower_than_frequent_ones_of_their_bucket(spark, monkey
     scores = sorted((r.doc_id, r.log_likelihood) for r in found.collect())
     assert len(scores) == 3 and scores[1] == scores[2]
     assert scores[0][1] - scores[1][1] == pytest.approx(np.log(499))
+
+
+def test_unclosed_tags_and_elements():
+    """Long rests without a closing bracket take linear time, and text after an unclosed element stays."""
+    start = time.perf_counter()
+    ((text, *_),) = html_text.blocks("<p>Start " + "<a " * 350_000)
+    assert text == ("Start " + "<a " * 350_000).strip() and time.perf_counter() - start < 5
+    for name in ("select", "canvas", "object", "audio", "video"):
+        assert [b[0] for b in html_text.blocks(f"<p>One</p><{name}><p>Two</p>" + f"<{name}>" * 3)] == ["One", "Two"]
+        assert [b[0] for b in html_text.blocks(f"<p>One</p><{name}>no</{name}><p>Two</p>")] == ["One", "Two"]
+    assert [b[0] for b in html_text.blocks("<p>One</p><script>var a = 1 <p>Two</p>")] == ["One"]
+    assert [b[0] for b in html_text.blocks("<p>One</p> two <!-- three")] == ["One", "two"]
