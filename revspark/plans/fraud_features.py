@@ -163,7 +163,7 @@ def apply_category_codes(card: DataFrame, codes: DataFrame) -> DataFrame:
     for col, enc in ENCODED.items():
         c = codes.where(F.col("column") == col).select(F.col("value").alias(f"_v_{col}"), F.col("code").alias(enc))
         out = out.withColumn(f"_v_{col}", F.coalesce(F.col(col).cast("string"), F.lit("None"))).join(
-            F.broadcast(c), f"_v_{col}", "left"
+            c, f"_v_{col}", "left"
         ).withColumn(enc, F.coalesce(F.col(enc), F.lit(0))).drop(f"_v_{col}")
     return out
 
