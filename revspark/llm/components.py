@@ -25,6 +25,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(least).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node, which itself hangs on none."""
+    ends = edges.selectExpr("a node", "1 hangs", "0 holds").union(edges.selectExpr("b", "0", "1"))
+    return ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs > 1 or hangs = 1 and holds = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge: columns ``node`` and ``component``, its smallest node.
 
@@ -33,12 +39,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.toDF("a", "b").where("a != b")
     current = saved(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(now) == state or now[0] == 0:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                current.select("b", "b").distinct()
-            )
-        state = tuple(now)
+    while not _all_stars(current):
         current = saved(_small_star(_large_star(current)))
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(current.select("b", "b").distinct())

@@ -8,10 +8,10 @@ and every pair of a left and a right half forms one table key: 256 tables of six
 of 1,536. Two documents at the similarity bound miss each other with a chance of ``2 * (1 - 0.75**3)**16``, about
 3 in 10,000, and far less above it.
 
-Documents with equal shingle sets are collapsed first, so only different texts are ever compared. Within a table each
-text is compared with one leader; leaders change over the rounds, and only tables whose texts are not yet in one
-component take part again. Texts that are still apart after these rounds are then compared pair by pair in the same
-tables, so every pair that shares a table is compared or already linked, and the chance above holds for each pair.
+Documents with equal shingle sets are collapsed first, so only different texts are ever compared, and of tables that hold
+the same texts one stays. Each table then compares its texts with one leader. Texts of a table that are still in different
+components after that are compared pair by pair, so every pair that shares a table is compared or already linked, and the
+chance above holds for each pair.
 
 Large groups of texts that are alike, but less than the bound, still meet there. Each text therefore carries a parity sketch: every
 shingle flips one of ``PARITY_BITS`` bits. The bits in which two sketches differ are never more than the shingles that only
@@ -38,8 +38,6 @@ HALVES = 16
 HALF_ROWS = 3
 #: Links need 100 * shared shingles >= MIN_PERCENT * all shingles of the two documents.
 MIN_PERCENT = 75
-#: Rounds in which each table compares its texts with one leader before the rest is compared pair by pair.
-LEADER_ROUNDS = 3
 #: Bits of a parity sketch, held in 64-bit words.
 PARITY_BITS = 512
 
@@ -100,11 +98,19 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(_confirm, "c_a long, c_b long").distinct()
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` after the components that ``links`` connects have become one; texts without a label are their own component."""
-    joined = saved(connected_components(links)).toDF("old", "new")
-    nodes = labels.union(joined.select("old", "old")).distinct()
-    return saved(nodes.join(joined, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component")))
+def _different_tables(keys: DataFrame) -> DataFrame:
+    """The rows of tables with two or more texts; of tables that hold the same texts, one."""
+    held = keys.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bit_xor(F.xxhash64("doc_id")).alias("all")
+    ).where("n > 1")
+    return keys.join(held.groupBy("n", "low", "high", "all").agg(F.min("key").alias("key")).select("key"), "key")
+
+
+def _leader_pairs(tables: DataFrame) -> DataFrame:
+    """Each text with the first text of every table that it is in, where their sizes allow a link."""
+    leaders = tables.groupBy("key").agg(F.min("doc_id").alias("a"), F.min_by("n_shingles", "doc_id").alias("n_a"))
+    pairs = tables.join(leaders, "key").where(f"a != doc_id and 100 * least(n_a, n_shingles) >= {MIN_PERCENT} * greatest(n_a, n_shingles)")
+    return pairs.selectExpr("a", "doc_id b", "a c_a", "doc_id c_b").distinct()
 
 
 def _close_pairs(labelled: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -122,44 +128,24 @@ def _close_pairs(labelled: DataFrame, sketches: DataFrame) -> DataFrame:
         (F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity", F.lit(k)))) for k in range(PARITY_BITS // 64)), F.lit(0)
     )
     close = (100 - MIN_PERCENT) * (F.col("n_shingles_a") + F.col("n_shingles")) >= (100 + MIN_PERCENT) * differing
-    return (
-        others.join(rest, "key").where("component_a != component and (component = home or doc_id_a < doc_id)").where(close)
-        .selectExpr("doc_id_a a", "doc_id b", "n_shingles_a n_a", "n_shingles n_b", "component_a c_a", "component c_b")
+    pairs = (
+        others.join(rest, "key").where("component_a != component and (component = home or doc_id_a < doc_id)")
+        .where(f"100 * least(n_shingles_a, n_shingles) >= {MIN_PERCENT} * greatest(n_shingles_a, n_shingles)").where(close)
     )
+    ends = [F.struct(F.col(f"doc_id{side}").alias("doc"), F.col(f"component{side}").alias("c")) for side in ("_a", "")]
+    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    return pairs.selectExpr("a.doc a", "b.doc b", "a.c c_a", "b.c c_b")
 
 
 def _components(texts: DataFrame, tables: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Components of the texts that share table keys (``key``, ``doc_id``): ``node``, ``component``."""
-    spark = tables.sparkSession
-    tested = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "node long, component long")
-    for step in range(LEADER_ROUNDS + 1):
-        labelled = (
-            tables.join(labels, F.col("doc_id") == F.col("node"), "left")
-            .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-        )
-        if step < LEADER_ROUNDS:
-            open_keys = labelled.groupBy("key").agg(
-                F.min("component").alias("low"), F.max("component").alias("high"),
-                F.min_by(F.struct("doc_id", "component", "n_shingles"), F.xxhash64("component", F.lit(step)) if step else F.col("doc_id")).alias("leader"),
-            ).where("low < high")
-            pairs = labelled.join(open_keys.select("key", "leader"), "key").select(
-                F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("leader.n_shingles").alias("n_a"),
-                F.col("n_shingles").alias("n_b"), F.col("leader.component").alias("c_a"), F.col("component").alias("c_b"),
-            )
-        else:
-            pairs = _close_pairs(labelled, sketches)
-        pairs = pairs.where(f"c_a != c_b and 100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)")
-        ends = F.array_sort(F.array(F.struct(F.col("a").alias("doc"), F.col("c_a").alias("c")), F.struct(F.col("b").alias("doc"), F.col("c_b").alias("c"))))
-        pairs = pairs.select(ends.alias("ends")).distinct().selectExpr("ends[0].doc a", "ends[1].doc b", "ends[0].c c_a", "ends[1].c c_b")
-        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            if step >= LEADER_ROUNDS:
-                break
-            continue
-        tested = tested.union(pairs.select("a", "b"))
-        labels = _merged(labels, _links(pairs, texts))
-    return labels
+    """Components of the texts that share tables (``key``, ``doc_id``, ``n_shingles``): ``node``, ``component``."""
+    labels = saved(connected_components(_links(_leader_pairs(tables), texts)))
+    labelled = tables.join(labels, F.col("doc_id") == F.col("node"), "left").select(
+        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+    )
+    joined = saved(connected_components(_links(_close_pairs(labelled, sketches), texts)).toDF("old", "new"))
+    nodes = labels.union(joined.select("old", "old")).distinct()
+    return nodes.join(joined, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -183,8 +169,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     keys = halves.join(shared, "half").select("doc_id", "n_shingles", "half", F.explode("right").alias("other"))
     keys = keys.select(F.xxhash64("half", "other").alias("key"), "doc_id", "n_shingles")
-    used = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    tables = saved(keys.join(used, "key"))
+    tables = saved(_different_tables(keys))
     texts = saved(docs.join(tables.select("doc_id").distinct(), "doc_id"))
     labels = _components(texts, tables, different)
     grouped = texts_of.join(labels, F.col("representative") == F.col("node"), "left").select(
