@@ -9,7 +9,7 @@ of 1,536. Two documents at the similarity bound miss each other with a chance of
 3 in 10,000, and far less above it.
 
 Documents with equal shingle sets are collapsed first, so only different texts are ever compared, and of tables that hold
-the same texts one stays. Each table then compares its texts with one leader. Texts of a table that are still in different
+the same texts the first stays. Each table then compares its texts with one leader. Texts of a table that are still in different
 components after that are compared pair by pair, so every pair that shares a table is compared or already linked, and the
 chance above holds for each pair.
 
@@ -99,11 +99,12 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _different_tables(keys: DataFrame) -> DataFrame:
-    """The rows of tables with two or more texts; of tables that hold the same texts, one."""
+    """The rows of tables with two or more texts; of tables that hold the same texts, the first by ``place``."""
     held = keys.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bit_xor(F.xxhash64("doc_id")).alias("all")
+        F.first("place").alias("place"), F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bit_xor(F.xxhash64("doc_id")).alias("all")
     ).where("n > 1")
-    return keys.join(held.groupBy("n", "low", "high", "all").agg(F.min("key").alias("key")).select("key"), "key")
+    first = held.groupBy("n", "low", "high", "all").agg(F.min_by("key", "place").alias("key")).select("key")
+    return keys.drop("place").join(first, "key")
 
 
 def _leader_pairs(tables: DataFrame) -> DataFrame:
@@ -117,24 +118,25 @@ def _close_pairs(labelled: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of texts of different components that share a table and may be similar enough by size and parity sketch.
 
     The texts of a table's largest component are only compared with the others, never with each other.
+    A pair comes from the first table that its texts share, which ``_different_tables`` always keeps.
     """
     met = (
         labelled.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
         .agg(F.max_by("component", "n").alias("home"), F.count("*").alias("components")).where("components > 1")
     )
-    rest = saved(labelled.join(met.select("key", "home"), "key").join(sketches.select("doc_id", "parity"), "doc_id"))
-    others = rest.where("component != home").select("key", *[F.col(name).alias(f"{name}_a") for name in ("doc_id", "n_shingles", "component", "parity")])
+    rest = saved(labelled.join(met.select("key", "home"), "key").join(sketches.select("doc_id", "left", "right", "parity"), "doc_id"))
+    others = rest.where("component != home").select("key", *[F.col(name).alias(f"{name}_a") for name in ("doc_id", "n_shingles", "component", "left", "right", "parity")])
     differing = sum(
         (F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity", F.lit(k)))) for k in range(PARITY_BITS // 64)), F.lit(0)
     )
     close = (100 - MIN_PERCENT) * (F.col("n_shingles_a") + F.col("n_shingles")) >= (100 + MIN_PERCENT) * differing
+    first_table = F.xxhash64(F.get(F.array_intersect("left_a", "left"), F.lit(0)), F.get(F.array_intersect("right_a", "right"), F.lit(0)))
     pairs = (
         others.join(rest, "key").where("component_a != component and (component = home or doc_id_a < doc_id)")
         .where(f"100 * least(n_shingles_a, n_shingles) >= {MIN_PERCENT} * greatest(n_shingles_a, n_shingles)").where(close)
+        .where(F.col("key") == first_table)
     )
-    ends = [F.struct(F.col(f"doc_id{side}").alias("doc"), F.col(f"component{side}").alias("c")) for side in ("_a", "")]
-    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-    return pairs.selectExpr("a.doc a", "b.doc b", "a.c c_a", "b.c c_b")
+    return pairs.selectExpr("doc_id_a a", "doc_id b", "component_a c_a", "component c_b")
 
 
 def _components(texts: DataFrame, tables: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -165,10 +167,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         sketches.join(texts_of.select(F.col("digest"), F.col("representative").alias("doc_id")), ["digest", "doc_id"])
         .select("doc_id", "n_shingles", "left", "right", "parity")
     )
-    halves = different.select("doc_id", "n_shingles", "right", F.explode("left").alias("half"))
+    halves = different.select("doc_id", "n_shingles", "right", F.posexplode("left").alias("row", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    keys = halves.join(shared, "half").select("doc_id", "n_shingles", "half", F.explode("right").alias("other"))
-    keys = keys.select(F.xxhash64("half", "other").alias("key"), "doc_id", "n_shingles")
+    keys = halves.join(shared, "half").select("doc_id", "n_shingles", "half", "row", F.posexplode("right").alias("column", "other"))
+    keys = keys.select(F.xxhash64("half", "other").alias("key"), (F.col("row") * HALVES + F.col("column")).alias("place"), "doc_id", "n_shingles")
     tables = saved(_different_tables(keys))
     texts = saved(docs.join(tables.select("doc_id").distinct(), "doc_id"))
     labels = _components(texts, tables, different)
