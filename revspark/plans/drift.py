@@ -23,6 +23,7 @@ from revspark.sources.tables import read_table
 NUMERIC = ["amount", "hour_of_day", "txn_count_1h", "txn_count_24h", "amt_sum_24h", "amt_zscore_7d",
            "burst_ratio_1h", "credit_utilization_24h", "merchant_fraud_rate"]
 CATEGORICAL = ["is_online", "is_cross_border", "device_is_shared"]
+ALL_ROWS = "all rows"
 DRIFT_SCORE = 0.1
 DATASET_SHARE = 0.5
 
@@ -30,11 +31,13 @@ DATASET_SHARE = 0.5
 def value_counts(table: DataFrame, split: dt.datetime) -> DataFrame:
     """One pass over the feature table: per monitored column and distinct value, the reference and current
     row counts. Numeric columns keep ``num`` (double), categorical ones ``cat`` (text); nulls are dropped.
+    The column ``ALL_ROWS`` has the sizes of both periods, so that the costly feature table is worked out once.
     The result holds one row per distinct value, far smaller than the table, and is materialised once."""
     items = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("num"), F.lit(None).cast("string").alias("cat"))
              for c in NUMERIC]
     items += [F.struct(F.lit(c).alias("column"), F.lit(None).cast("double").alias("num"), F.col(c).cast("string").alias("cat"))
               for c in CATEGORICAL]
+    items.append(F.struct(F.lit(ALL_ROWS).alias("column"), F.lit(None).cast("double").alias("num"), F.lit("").alias("cat")))
     long = table.select((F.col("timestamp") < F.lit(split)).alias("_ref"), F.explode(F.array(*items)).alias("i")).select(
         "_ref", "i.column", "i.num", "i.cat"
     ).where(F.col("num").isNotNull() | F.col("cat").isNotNull())
@@ -75,7 +78,7 @@ def wasserstein_scores(counts: DataFrame) -> DataFrame:
 
 
 def jensen_shannon_scores(counts: DataFrame) -> DataFrame:
-    cat = counts.where(F.col("cat").isNotNull()).select("column", F.col("cat").alias("value"), "n_ref", "n_cur")
+    cat = counts.where(F.col("cat").isNotNull() & (F.col("column") != ALL_ROWS)).select("column", F.col("cat").alias("value"), "n_ref", "n_cur")
     tot = cat.groupBy("column").agg(F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"))
     p = F.col("n_ref") / F.col("tot_ref")
     q = F.col("n_cur") / F.col("tot_cur")
@@ -89,16 +92,17 @@ def jensen_shannon_scores(counts: DataFrame) -> DataFrame:
 
 
 def column_drift(table: DataFrame, split: dt.datetime = fraud_features.TRAIN_END) -> DataFrame:
-    counts = value_counts(table, split)
+    return _column_scores(value_counts(table, split))
+
+
+def _column_scores(counts: DataFrame) -> DataFrame:
     scores = wasserstein_scores(counts).unionByName(jensen_shannon_scores(counts))
     return scores.select("column", "method", "score", (F.col("score") >= DRIFT_SCORE).alias("drifted"))
 
 
-def _verdict(cols: DataFrame, table: DataFrame, split: dt.datetime) -> DataFrame:
-    n = table.agg(
-        F.count(F.when(F.col("timestamp") < F.lit(split), 1)).alias("n_reference"),
-        F.count(F.when(F.col("timestamp") >= F.lit(split), 1)).alias("n_current"),
-    )
+def _verdict(cols: DataFrame, counts: DataFrame) -> DataFrame:
+    sizes = counts.where(F.col("column") == ALL_ROWS)
+    n = sizes.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (("n_ref", "n_reference"), ("n_cur", "n_current"))])
     checked = len(NUMERIC) + len(CATEGORICAL)
     share = cols.agg((F.count(F.when(F.col("drifted"), 1)) / checked).alias("drift_share"))
     return share.crossJoin(n).select(
@@ -110,7 +114,8 @@ def _verdict(cols: DataFrame, table: DataFrame, split: dt.datetime) -> DataFrame
 
 def dataset_drift(table: DataFrame, split: dt.datetime = fraud_features.TRAIN_END) -> DataFrame:
     """Share of drifted columns, verdict and the sizes of the two periods."""
-    return _verdict(column_drift(table, split), table, split)
+    counts = value_counts(table, split)
+    return _verdict(_column_scores(counts), counts)
 
 
 def drift_check_run(spark: SparkSession, table: DataFrame, scored: DataFrame, history_dir: str,
@@ -123,9 +128,10 @@ def drift_check_run(spark: SparkSession, table: DataFrame, scored: DataFrame, hi
     """
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     checked_at = F.lit(now).cast("timestamp")
-    append_rows(column_drift(table, split).select(checked_at.alias("checked_at"), "*"), f"{history_dir}/columns")
+    counts = value_counts(table, split)
+    append_rows(_column_scores(counts).select(checked_at.alias("checked_at"), "*"), f"{history_dir}/columns")
     cols = spark.read.parquet(f"{history_dir}/columns").where(F.col("checked_at") == checked_at)
-    ds = _verdict(cols, table, split)
+    ds = _verdict(cols, counts)
     ks = score_monitoring.score_ks(scored).where(F.col("model_version") == model_version).select(
         F.col("ks_statistic").alias("score_ks_statistic"), F.col("p_value").alias("score_p_value"),
         F.col("drift_detected").alias("score_drift_detected"),
