@@ -23,10 +23,12 @@ from revspark.llm.tables import chunks, read_text_table
 
 HIDDEN = 12
 PATH_BUCKETS = 512
-WORD_BUCKETS = 512
+WORD_BUCKETS = 2048
 TRAINING_PAGES = 400
 EPOCHS = 6
 BATCH_PAGES = 8
+#: Score above which a block belongs to the article; a doubtful one stays.
+KEPT_ABOVE = -1
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -40,6 +42,26 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split()
 )
 _CLOSES_PARAGRAPH = frozenset("li dt dd tr td th option p".split())
+#: Signs around a word that don't belong to it.
+_SIGNS = ".,;:!?…()[]\"'«»“”„"
+
+#: Words of any text, and words that notices, adverts and reader comments are told by.
+_ANY_TEXT = (
+    "the of and to in a is that for it was on with as by this are be from at or an we you your i our der die und das ist nicht ein zu den mit von auf für "
+    "im wir sie le la les et des est une que dans pour du sur pas nous vous el los de y en un por del se con para una no su"
+).split()
+_NOTICE = (
+    "cookies cookie consent accept privacy policy settings browser subscribe newsletter inbox unsubscribe agree zustimmen akzeptieren datenschutz einwilligung "
+    "einstellungen abonnieren accepter confidentialité consentement paramètres abonner aceptar privacidad consentimiento suscríbete boletín"
+).split()
+_ADVERT = (
+    "advertisement sponsored buy sale discount offer shipping deal shop free anzeige gesponsert rabatt angebot kaufen versand publicité sponsorisé promotion "
+    "livraison acheter soldes anuncio patrocinado oferta descuento comprar envío"
+).split()
+_COMMENT = (
+    "reply comment commented posted replies disagree thanks lol says author antworten kommentar schrieb stimme danke répondre commentaire merci accord écrit "
+    "responder comentario gracias acuerdo dice"
+).split()
 
 
 def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
@@ -105,14 +127,15 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...], int]]:
 
 
 def features(page_blocks: list[tuple[str, tuple[str, ...], int]]) -> np.ndarray:
-    """One row per block: hashed path parts, hashed first and last words, and a few measures."""
+    """One row per block: hashed path parts, all its words hashed, and a few measures."""
     rows = np.zeros((len(page_blocks), PATH_BUCKETS + WORD_BUCKETS + 6), np.float32)
     for row, (text, path, linked) in zip(rows, page_blocks):
         for part in path:
             row[crc32(part.encode()) % PATH_BUCKETS] = 1
-        words = text[:200].lower().split()
-        for word in words[:12]:
-            row[PATH_BUCKETS + crc32(word.encode()) % WORD_BUCKETS] = 0.3
+        words = text.lower().split()
+        different = {word.strip(_SIGNS) for word in words}
+        # Long and short blocks weigh alike.
+        row[[PATH_BUCKETS + crc32(word.encode()) % WORD_BUCKETS for word in different]] = min(0.3, len(different) ** -0.5)
         row[-6:] = 1, min(len(text), 1000) / 500, linked / max(len(text), 1), text[-1] in ".!?…。", len(words) < 5, "©" in text
     return rows
 
@@ -124,8 +147,14 @@ def page_layouts(seed: int = 5) -> list[tuple[str, list[bool]]]:
     letters = list("aaeeiioouubcdfghjklmnpqrstvwxyzéèöüßñ")
     word = lambda: "".join(rng.choice(letters, rng.integers(2, 10)))
 
-    def sentence(low: int = 4, high: int = 40) -> str:
-        return " ".join(word() for _ in range(rng.integers(low, high))).capitalize() + pick([".", ".", ".", "!", "?", "", ","])
+    def sentence(low: int = 4, high: int = 40, telling: tuple[list[str], float] = (_NOTICE + _ADVERT + _COMMENT, 0.005)) -> str:
+        """Words of random letters among common ones, with a share of telling ones."""
+        kinds = rng.random(rng.integers(low, high))
+        words = [pick(telling[0]) if k < telling[1] else pick(_ANY_TEXT) if k > 0.6 else word() for k in kinds]
+        return " ".join(words).capitalize() + pick([".", ".", ".", "!", "?", "", ","])
+
+    def worded(low: int, high: int, words: list[str]) -> str:
+        return sentence(low, high, (words, 0.3))
 
     def wrapped(tags: list[str], names: list[str], inner: str) -> str:
         tag, name = pick(tags), pick(names)
@@ -136,10 +165,13 @@ def page_layouts(seed: int = 5) -> list[tuple[str, list[bool]]]:
         items = [word() if rng.random() < 0.7 else sentence(2, 5) for _ in range(rng.integers(low, high))]
         return "<ul>" + "".join(f'<li><a href="/{w}">{w}</a></li>' if linked else f"<li>{w}</li>" for w in items) + "</ul>", len(items)
 
+    def told_by_words() -> str:
+        tag, words = pick(["p", "div"]), pick([_NOTICE, _ADVERT, _COMMENT])
+        return f"<{tag}>{sentence(3, 5, (words, 1))} {worded(3, 60, words)}</{tag}>"
+
     def beside() -> tuple[str, int]:
         """Something around the article, with its number of blocks."""
-        kind = rng.integers(9)
-        text = sentence(3, 25)
+        kind = rng.integers(10)
         if kind == 0:
             inner, n = listed(3, 9)
             return wrapped(["nav", "div", "ul"], ["menu", "nav", "navigation", "navbar", "breadcrumb", "links"], inner), n
@@ -147,17 +179,20 @@ def page_layouts(seed: int = 5) -> list[tuple[str, list[bool]]]:
             inner, n = listed(2, 6)
             return wrapped(["aside", "div", "section"], ["sidebar", "related", "widget", "recommended", "popular", "aside"], f"<h3>{sentence(1, 4)}</h3>" + inner), n + 1
         if kind == 2:
-            return wrapped(["div", "section", "aside"], ["cookie", "notice", "banner", "consent", "alert", "newsletter", "popup", "subscribe", "message"], f"<p>{text}</p><button>{word()}</button>"), 2
+            return wrapped(["div", "section", "aside"], ["cookie", "notice", "banner", "consent", "alert", "newsletter", "popup", "subscribe", "message"], f"<p>{worded(3, 60, _NOTICE)}</p><button>{word()}</button>"), 2
         if kind in (3, 4):
+            text = worded(3, 25, _ADVERT)
             return wrapped(["div", "aside", "section"], ["ad", "ads", "advert", "advertisement", "sponsored", "promo", "sponsor"], pick([text, f"<p>{text}</p>"])), 1
         if kind == 5:
-            return f"<form action='/s'><label>{word()}</label><p>{text}</p><button>{word()}</button></form>", 3
+            return f"<form action='/s'><label>{word()}</label><p>{sentence(3, 25)}</p><button>{word()}</button></form>", 3
         if kind == 6:
             n = rng.integers(1, 5)
-            inner = "".join(f"<{t}>{sentence(3, 40)}</{t}>" for t in rng.choice(["p", "div", "li"], n))
+            inner = "".join(f"<{t}>{worded(3, 40, _COMMENT)}</{t}>" for t in rng.choice(["p", "div", "li"], n))
             return wrapped(["section", "div", "ol"], ["comments", "comment", "replies", "discussion", "responses", "comment-list"], inner), n
         if kind == 7:
             return wrapped(["div", "ul"], ["share", "social", "tags", "author", "meta", "byline", "toolbar"], f"<span>{sentence(1, 6)}</span>"), 1
+        if kind == 8:
+            return told_by_words(), 1
         return f"<header><div>{sentence(1, 5)}</div><p>{sentence(2, 8)}</p></header>", 2
 
     def article() -> tuple[str, list[bool]]:
@@ -180,6 +215,10 @@ def page_layouts(seed: int = 5) -> list[tuple[str, list[bool]]]:
                 parts.append(inner)
                 flags += [False] * n
                 continue
+            elif kind == 5:
+                parts.append(told_by_words())
+                flags.append(False)
+                continue
             else:
                 text = sentence(1, 60)
                 parts.append(f'<p>{text} <a href="/{word()}">{word()}</a></p>' if rng.random() < 0.2 else f"<p>{text}</p>")
@@ -187,6 +226,8 @@ def page_layouts(seed: int = 5) -> list[tuple[str, list[bool]]]:
         inner = "".join(parts)
         if rng.random() < 0.7:
             return f"<article>{inner}</article>", flags
+        if rng.random() < 0.3:
+            return f"<div>{inner}</div>", flags
         return wrapped(["main", "div", "section"], ["content", "post", "article", "entry", "story", "main", "text", "body"], inner), flags
 
     pages = []
@@ -302,7 +343,7 @@ def article_blocks(labeller: Labeller, pages: list[str]) -> list[list[str]]:
             run.pop()
         x, real = _padded([features(found[k]) for k in run])
         for k, scores in zip(run, labeller.scores(x, real)):
-            out[k] = [text for (text, _, _), score in zip(found[k], scores) if score > 0]
+            out[k] = [text for (text, _, _), score in zip(found[k], scores) if score > KEPT_ABOVE]
         start += len(run)
     return out
 

@@ -26,6 +26,17 @@ def test_text_after_empty_icons_stays():
     assert [text for text, *_ in html_text.blocks(page)] == ["One", "Two", "Three", "Four"]
 
 
+def test_words_late_in_a_block_tell_what_it_is():
+    """Advert and comment are made up; both begin like any sentence of the article."""
+    start = "The town was founded in the year 1200 and it grew along the river for many years, " * 3
+    article = ["The old town", start + "until its walls were taken down.", "Bread is baked there with flour, water and salt in a large oven of stone."]
+    advert = start + "advertisement sponsored: buy, free shipping, discount offer, sale, deal, shop, rabatt, angebot, kaufen, promotion."
+    comment = start + "reply: thanks, I disagree with the comment posted, author says lol, replies, danke, merci, gracias, accord."
+    page = "<html><body><div><h1>{}</h1><p>{}</p><p>{}</p>{}</div></body></html>"
+    for told in (advert, comment):
+        assert html_text.article_blocks(html_text.trained_labeller(), [page.format(*article, f"<p>{told}</p>")]) == [article]
+
+
 def test_labeller_on_unseen_layouts():
     right = total = 0
     for page, flags in html_text.page_layouts(77):
