@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from revspark.llm import toxicity
 
@@ -43,6 +44,21 @@ def test_held_out_texts_and_odd_rows(spark, texts):
     assert rows[1000].score == rows[1001].score == rows[1002].score < toxicity.CUT
 
 
+def test_all_labelled_texts_are_learnt_from(spark):
+    """An insult of a few texts counts, wherever their ids lie among thousands of others."""
+    ids = spark.range(9000).select("id", F.xxhash64("id").alias("place")).orderBy("place").collect()
+    late = {row.id for row in ids[6000:] if row.place % 2}
+    rng, rows = random.Random(9), []
+    for k in range(9000):
+        insult = ("snarkel" if k in late else "grobnix") if k % 5 == 0 else "table"
+        rows.append((k, f"{made_up_text(rng, 'aa', False)[:60]} {insult} end", "aa", int(k % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train_model(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    unseen = [(k, f"{made_up_text(rng, 'aa', False)[:60]} {word} end", "aa") for k, word in enumerate(["snarkel", "grobnix", "table"] * 20)]
+    found = toxicity.score_documents(spark.createDataFrame(unseen, "doc_id long, text string, lang string"), model).collect()
+    assert np.mean([row.predicted == (row.doc_id % 3 < 2) for row in found]) > 0.97
+
+
 def test_without_labels_or_documents(spark, texts):
     docs = spark.createDataFrame([(k, text, language, None, None) for k, text, language, _ in texts[:5]], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
