@@ -385,8 +385,8 @@ def train_model(docs: DataFrame, labels: DataFrame) -> Model:
         return Model(untrained._replace(output=np.zeros_like(untrained.output)), 1.0, 0.0, {None: CUT})
     network, *rest, squares = pickle.loads(found["model"])
     if groups > 1:
-        # Both sides are dealt by id into the groups, so the texts are shuffled once.
-        dealt = docs.repartition(groups, "doc_id").join(known.repartition(groups, "doc_id"), "doc_id")
+        # Both sides are dealt by id, so the texts are shuffled once, even where the join takes more partitions than there are groups.
+        dealt = docs.repartition(groups, "doc_id").join(known.repartition(groups, "doc_id"), "doc_id").coalesce(groups)
         return _learn_from_all(dealt.withColumn("first", first), Network(*network), Network(*squares))
     return Model(Network(*network), *rest)
 
