@@ -114,17 +114,26 @@ def _leader_pairs(tables: DataFrame) -> DataFrame:
     return pairs.selectExpr("a", "doc_id b", "a c_a", "doc_id c_b").distinct()
 
 
+def _open_tables(labelled: DataFrame) -> DataFrame:
+    """One row for each text that shares a table with another component: its ``tables``, each with the largest component in it as ``home``.
+
+    A text is in many tables, but its sketch need only be fetched once."""
+    met = (
+        labelled.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+        .agg(F.max_by("component", "n").alias("home"), F.count("*").alias("components")).where("components > 1")
+    )
+    return labelled.join(met.select("key", "home"), "key").groupBy("doc_id", "n_shingles", "component").agg(
+        F.collect_set(F.struct("key", "home")).alias("tables")
+    )
+
+
 def _close_pairs(labelled: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of texts of different components that share a table and may be similar enough by size and parity sketch.
 
     The texts of a table's largest component are only compared with the others, never with each other.
     A pair comes from the first table that its texts share, which ``_different_tables`` always keeps.
     """
-    met = (
-        labelled.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-        .agg(F.max_by("component", "n").alias("home"), F.count("*").alias("components")).where("components > 1")
-    )
-    rest = saved(labelled.join(met.select("key", "home"), "key").join(sketches.select("doc_id", "left", "right", "parity"), "doc_id"))
+    rest = saved(_open_tables(labelled).join(sketches.select("doc_id", "left", "right", "parity"), "doc_id").select("*", F.inline("tables")).drop("tables"))
     others = rest.where("component != home").select("key", *[F.col(name).alias(f"{name}_a") for name in ("doc_id", "n_shingles", "component", "left", "right", "parity")])
     differing = sum(
         (F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity", F.lit(k)))) for k in range(PARITY_BITS // 64)), F.lit(0)
