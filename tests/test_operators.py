@@ -7,9 +7,11 @@ import random
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from revspark.operators import rolling
 from revspark.operators.intervals import expand_live_months
 from revspark.operators.metrics import ks_statistic, ranking_metrics
 from revspark.operators.rolling import VELOCITY_NAMES, add_velocity
@@ -185,3 +187,26 @@ def test_running_totals_carries_previous_values_across_partitions(spark):
     exp["prev_v"] = exp.groupby("g")["v"].shift(1)
     assert got["prev_v"].isna().equals(exp["prev_v"].isna())
     assert np.allclose(got["prev_v"].fillna(-1).astype(float), exp["prev_v"].fillna(-1))
+
+
+def test_velocity_answers_a_card_while_its_rows_arrive():
+    rng = np.random.default_rng(5)
+    count, read = 60_000, []
+    whole = pa.RecordBatch.from_pydict({
+        "name": [f"payment {k}" for k in range(count)], "_key": ["a"] * 50_000 + ["b"] * 10_000, "_chunk": np.zeros(count, np.int64),
+        "_sec": np.concatenate([np.sort(rng.integers(0, 30 * 86_400, n)) for n in (50_000, 10_000)]), "_amount": rng.integers(1, 10**9, count),
+        "_online": rng.integers(0, 2, count), "_merchant": [None if k == 7 else f"m{k}" for k in rng.integers(0, 400, count)],
+        "_event": rng.random(count) < 0.9, "_target": rng.random(count) < 0.8, "_own": [f"t{k}" for k in range(count)],
+    })
+
+    def arriving():
+        for start in range(0, count, 3000):
+            read.append(start)
+            yield whole.slice(start, 3000)
+
+    found, read_before = [], []
+    for batch in rolling.answered(arriving(), ["name"]):
+        found.append(batch)
+        read_before.append(len(read))
+    assert read_before[0] == 1 and len(found) > 10
+    assert pa.Table.from_batches(found).equals(pa.Table.from_batches(rolling.answered(iter([whole]), ["name"])))
