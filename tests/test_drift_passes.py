@@ -4,7 +4,16 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from revspark.plans import drift
+from revspark.plans import drift, fraud_features
+from revspark.sources.tables import SCHEMAS, read_table
+
+
+def feature_rows(spark):
+    return spark.range(40).select(
+        (F.lit(dt.datetime(2024, 1, 1)) + F.make_dt_interval(F.col("id").cast("int"))).alias("timestamp"),
+        *[F.when(F.col("id") > 0, F.col("id") % 7).cast("double").alias(c) for c in drift.NUMERIC],
+        *[(F.when(F.col("id") > 0, F.col("id") % 2 == 0)).alias(c) for c in drift.CATEGORICAL],
+    )
 
 
 def test_feature_table_is_worked_out_once(spark):
@@ -15,11 +24,15 @@ def test_feature_table_is_worked_out_once(spark):
             seen.add(batch.num_rows)
             yield batch
 
-    rows = spark.range(40).select(
-        (F.lit(dt.datetime(2024, 1, 1)) + F.make_dt_interval(F.col("id").cast("int"))).alias("timestamp"),
-        *[F.when(F.col("id") > 0, F.col("id") % 7).cast("double").alias(c) for c in drift.NUMERIC],
-        *[(F.when(F.col("id") > 0, F.col("id") % 2 == 0)).alias(c) for c in drift.CATEGORICAL],
-    )
+    rows = feature_rows(spark)
     found = drift.dataset_drift(rows.mapInArrow(count, rows.schema), dt.datetime(2024, 1, 31)).collect()
     assert [(r["n_reference"], r["n_current"], r["columns_checked"]) for r in found] == [(30, 10, 12)]
     assert seen.value == 40
+
+
+def test_velocity_is_worked_out_once_from_the_columns_that_are_read(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["card_txns"]).write.parquet(f"{tmp_path}/card_txns.parquet")
+    table = fraud_features.fraud_feature_table(read_table(spark, str(tmp_path), "card_txns"))
+    plan = table.select("timestamp", *drift.NUMERIC, *drift.CATEGORICAL)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
+    assert "transaction_id" not in plan and "fraud_type" not in plan

@@ -210,3 +210,21 @@ def test_velocity_answers_a_card_while_its_rows_arrive():
         read_before.append(len(read))
     assert read_before[0] == 1 and len(found) > 10
     assert pa.Table.from_batches(found).equals(pa.Table.from_batches(rolling.answered(iter([whole]), ["name"])))
+
+
+def test_velocity_values_stay_beside_their_rows():
+    """Rows that nobody asks about, at the end or alone in a batch too, get no values and move no others."""
+    rng = np.random.default_rng(6)
+    count = 9000
+    target = rng.random(count) < 0.5
+    target[2000:4000] = target[-1500:] = False
+    whole = pa.RecordBatch.from_pydict({
+        "_key": ["a"] * 5000 + [None] * 4000, "_chunk": np.zeros(count, np.int64),
+        "_sec": np.concatenate([np.sort(rng.integers(0, 20 * 86_400, n)) for n in (5000, 4000)]), "_amount": rng.integers(1, 10**9, count),
+        "_online": rng.integers(0, 2, count), "_merchant": [f"m{k}" for k in rng.integers(0, 40, count)], "_event": np.ones(count, bool), "_target": target,
+    })
+    batches = (tuple(whole.slice(start, 700).columns) for start in range(0, count, 700))
+    found = pa.concat_arrays(list(rolling._in_place(batches)))
+    assert found.is_valid().to_pylist() == target.tolist()
+    expected = pa.Table.from_batches(rolling.answered(iter([whole]), ["_target"])).select(VELOCITY_NAMES)
+    assert found.drop_null().to_pylist() == expected.to_pylist()
