@@ -132,7 +132,7 @@ def drift_check_run(spark: SparkSession, table: DataFrame, scored: DataFrame, hi
     append_rows(_column_scores(counts).select(checked_at.alias("checked_at"), "*"), f"{history_dir}/columns")
     cols = spark.read.parquet(f"{history_dir}/columns").where(F.col("checked_at") == checked_at)
     ds = _verdict(cols, counts)
-    ks = score_monitoring.score_ks(scored).where(F.col("model_version") == model_version).select(
+    ks = score_monitoring.score_ks(scored.where(F.col("model_version") == model_version)).select(
         F.col("ks_statistic").alias("score_ks_statistic"), F.col("p_value").alias("score_p_value"),
         F.col("drift_detected").alias("score_drift_detected"),
     )
